@@ -2,8 +2,8 @@
 
 The model input is the hourly feature table, one row per local hour, so it is
 bounded by the time span (about 105,000 rows for twelve years) however many
-trips feed it. Orderings over it (hash rank, time position) therefore use one
-ordered window; everything that grows with trips happens before this stage.
+trips feed it. Orderings over it (hash rank, time position) are still computed
+per bucket with exact offsets, never as one global window in a single task.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import timestamp_text
+from demandcast.operators.ordering import ordered_positions
 from demandcast.schemas import FEATURE_COLUMNS, WEATHER_FEATURES
 
 FILLED_SUFFIX = "_filled"
@@ -41,23 +42,25 @@ def hash_split(features: DataFrame, seed: int = 42, test_fraction: float = 0.2)
     """Seeded split: rows ordered by md5('<seed>:<datetime text>'); the first ceil(f*n) are test.
 
     The hash depends only on the hour, so membership is the same under any
-    partitioning or session time zone.
+    partitioning or session time zone. Ranks are computed per hash prefix.
     """
-    n = features.count()
-    k = math.ceil(test_fraction * n)
     h = F.md5(F.concat(F.lit(f"{seed}:"), timestamp_text(F.col("datetime"))))
-    ranked = features.withColumn("_h", h).withColumn(
-        "_rank", F.row_number().over(Window.orderBy("_h", "datetime"))
-    )
-    return ranked.withColumn("split", F.when(F.col("_rank") <= k, "test").otherwise("train")).drop("_h", "_rank")
+    hashed = features.withColumn("_h", h)
+    ranked, n = ordered_positions(hashed, ["_h", "datetime"], F.substring("_h", 1, 3))
+    k = math.ceil(test_fraction * n)
+    return ranked.withColumn("split", F.when(F.col("_pos") < k, "test").otherwise("train")).drop("_h", "_pos")
+
+
+def time_positions(features: DataFrame) -> tuple[DataFrame, int]:
+    """Zero-based position of each row in datetime order (computed per date), and the row count."""
+    return ordered_positions(features, ["datetime"], F.to_date("datetime"))
 
 
 def chronological_split(features: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """Time-ordered split: the latest ceil(f*n) rows are test."""
-    n = features.count()
+    positioned, n = time_positions(features)
     k = math.ceil(test_fraction * n)
-    ranked = features.withColumn("_pos", F.row_number().over(Window.orderBy("datetime")))
-    return ranked.withColumn("split", F.when(F.col("_pos") > n - k, "test").otherwise("train")).drop("_pos")
+    return positioned.withColumn("split", F.when(F.col("_pos") >= n - k, "test").otherwise("train")).drop("_pos")
 
 
 def demand_pipeline(settings: TreeSettings = TreeSettings()) -> Pipeline:
@@ -149,8 +152,7 @@ def fullset_errors(scored: DataFrame) -> DataFrame:
 
 def fold_positions(features: DataFrame) -> tuple[DataFrame, int]:
     """Rows with their zero-based position in datetime order, and the row count."""
-    n = features.count()
-    return features.withColumn("_pos", F.row_number().over(Window.orderBy("datetime")) - 1), n
+    return time_positions(features)
 
 
 def fold_bounds(n: int, folds: int = 5, test_size: int = 672) -> list[tuple[int, int, int]]:
@@ -207,3 +209,12 @@ def cross_validated_mae(features: DataFrame, settings: TreeSettings = TreeSettin
     return features.sparkSession.createDataFrame(
         sorted(rows), "fold int, train_rows long, test_rows long, mae double"
     )
+
+
+def feature_importance(model: PipelineModel) -> DataFrame:
+    """Relative importance of each model input in the fitted trees (sums to 1)."""
+    gbt: GBTRegressionModel = model.stages[-1]
+    weights = gbt.featureImportances.toArray().tolist()
+    spark = model.stages[0].surrogateDF.sparkSession
+    rows = [(i, name, float(weights[i])) for i, name in enumerate(FEATURE_COLUMNS)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")

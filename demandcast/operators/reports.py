@@ -149,3 +149,19 @@ def approx_hourly_demand_quantiles(series: DataFrame, accuracy: int = 10000) ->
             F.col("q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def weather_demand_correlation(features: DataFrame) -> DataFrame:
+    """Pearson correlation of hourly demand with temperature and precipitation, per year.
+
+    Hours without weather are left out of each correlation.
+    """
+    return (
+        features.groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.corr(F.col("hourly_count").cast("double"), "temperature_2m").alias("temperature_corr"),
+            F.corr(F.col("hourly_count").cast("double"), "precipitation").alias("precipitation_corr"),
+        )
+        .orderBy("year")
+    )

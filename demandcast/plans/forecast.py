@@ -348,3 +348,8 @@ def score_new_hours(
     return scored.select(
         "datetime", "day_index", "trend", F.col("label").alias("actual"), "predicted"
     )
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relative importance of each of the 20 inputs in the trained trees."""
+    return md.feature_importance(fitted(spark, tables_dir).model)

@@ -78,3 +78,8 @@ def demand_by_work_rush(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hourly_demand_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of hourly demand per year."""
     return rp.approx_hourly_demand_quantiles(hourly_series(spark, tables_dir))
+
+
+def weather_demand_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly demand with temperature and precipitation, per year."""
+    return rp.weather_demand_correlation(_features(spark, tables_dir))

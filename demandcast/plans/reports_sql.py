@@ -86,3 +86,10 @@ FROM pick GROUP BY 1, 2, 3, use_a
 
 PRECIPITATION_HEXBIN_SQL = _hexbin("precipitation_in_mm")
 TEMPERATURE_HEXBIN_SQL = _hexbin("temperature_in_celsius")
+
+WEATHER_DEMAND_CORRELATION_SQL = _with("""
+SELECT year, CAST(count(*) AS BIGINT) AS hours,
+       corr(CAST(hourly_count AS DOUBLE), temperature_2m) AS temperature_corr,
+       corr(CAST(hourly_count AS DOUBLE), precipitation) AS precipitation_corr
+FROM features GROUP BY year ORDER BY year
+""")

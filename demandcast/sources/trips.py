@@ -127,7 +127,8 @@ def _read_first_lines(batches):
     for batch in batches:
         headers = []
         for path in batch["path"]:
-            filesystem, inner = pafs.FileSystem.from_uri(path)
+            uri = "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+            filesystem, inner = pafs.FileSystem.from_uri(uri)
             with filesystem.open_input_stream(inner) as stream:
                 chunk = b""
                 while b"\n" not in chunk:
