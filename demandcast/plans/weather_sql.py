@@ -43,3 +43,18 @@ SELECT CAST(e.datetime AS TIMESTAMP) AS datetime,
 FROM expected e LEFT JOIN status s USING (window_start)
 WHERE e.datetime NOT IN (SELECT datetime FROM weather)
 """
+
+WEATHER_REQUEST_WINDOWS_SQL = """
+WITH windows AS (
+  SELECT CAST(m AS DATE) AS window_start, least(last_day(CAST(m AS DATE)), DATE '2025-05-31') AS window_end
+  FROM range(DATE '2013-06-01', DATE '2025-05-31' + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m)
+),
+stored AS (
+  SELECT CAST(start_date AS DATE) AS window_start, count(*) AS responses, count(hourly) AS usable
+  FROM weather_payloads GROUP BY 1
+)
+SELECT w.window_start, w.window_end, 40.7128 AS latitude, -74.006 AS longitude, 'America/New_York' AS timezone,
+       'temperature_2m,precipitation,weathercode' AS hourly,
+       CAST(coalesce(s.responses, 0) AS BIGINT) AS responses, CAST(coalesce(s.usable, 0) AS BIGINT) AS usable
+FROM windows w LEFT JOIN stored s USING (window_start) ORDER BY 1
+"""

@@ -119,33 +119,39 @@ def landed_trips(spark: SparkSession, tables_dir: str, layouts: dict | None = No
 _FIRST_LINE = T.StructType([T.StructField("path", T.StringType()), T.StructField("header", T.StringType())])
 
 
-def _read_first_lines(batches):
-    """Read only the first line of each file, on the executors."""
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        headers = []
-        for path in batch["path"]:
-            uri = "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-            filesystem, inner = pafs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(inner) as stream:
-                chunk = b""
-                while b"\n" not in chunk:
-                    block = stream.read(65536)
-                    if not block:
-                        break
-                    chunk += block
-            headers.append(chunk.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r"))
-        yield pd.DataFrame({"path": batch["path"], "header": headers})
-
-
 def list_trip_files(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.csv`` under ``root`` with its header line (path, header).
 
     The listing is distributed (file contents are not read by the listing),
     and each task opens its files only to read their first line.
     """
+    # Defined here so it is shipped to the Python workers by value.
+    def _read_first_lines(batches):
+        """Read only the first line of each file, on the executors."""
+        from urllib.parse import quote
+
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            headers = []
+            for path in batch["path"]:
+                if "://" in path:
+                    scheme, rest = path.split("://", 1)
+                    uri = f"{scheme}://{quote(rest, safe='/:@')}"
+                else:
+                    uri = "file://" + quote(path[len("file:"):] if path.startswith("file:") else path)
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                with filesystem.open_input_stream(inner) as stream:
+                    chunk = b""
+                    while b"\n" not in chunk:
+                        block = stream.read(65536)
+                        if not block:
+                            break
+                        chunk += block
+                headers.append(chunk.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r"))
+            yield pd.DataFrame({"path": batch["path"], "header": headers})
+
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -182,6 +188,7 @@ def scan_trip_csv(spark: SparkSession, root: str) -> tuple[TripScan, DataFrame]:
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("mode", "PERMISSIVE")
+            .option("escape", "\"")
             .csv(paths)
         )
         parts.append(harmonize_layout(raw, fields, column_for=lambda f: f, source_file=F.col("_metadata.file_path")))

@@ -131,3 +131,15 @@ def duplicate_weather_hours(normalized: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("datetime", "copies", (F.col("versions") == 1).alias("same_values"))
     )
+
+
+def window_status(windows: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each request window with its number of stored responses and of usable ones."""
+    stored = payloads.groupBy(F.to_date("start_date").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("responses"), F.count_if(F.col("hourly").isNotNull()).alias("usable")
+    )
+    return windows.join(stored, "window_start", "left").select(
+        *windows.columns,
+        F.coalesce(F.col("responses"), F.lit(0)).cast("long").alias("responses"),
+        F.coalesce(F.col("usable"), F.lit(0)).cast("long").alias("usable"),
+    )

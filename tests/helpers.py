@@ -58,8 +58,36 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return normalized_rows(con.execute(sql).fetchall())
 
 
+def _rounded(con, relation: str) -> str:
+    """SELECT over ``relation`` with doubles rounded to 6 places and columns renamed by position."""
+    cols = con.execute(f"DESCRIBE {relation}").fetchall()
+    exprs = []
+    for i, (name, typ, *_rest) in enumerate(cols):
+        q = '"' + name.replace('"', '""') + '"'
+        if typ in ("DOUBLE", "FLOAT"):
+            e = f"round({q}, 6) + 0.0"
+        elif typ in ("DOUBLE[]", "FLOAT[]"):
+            e = f"list_transform({q}, lambda v: round(v, 6) + 0.0)"
+        elif typ.startswith("TIMESTAMP"):
+            e = f"CAST({q} AS TIMESTAMP)"
+        elif typ in ("HUGEINT", "INTEGER", "BIGINT", "SMALLINT", "UBIGINT"):
+            e = f"CAST({q} AS BIGINT)"
+        else:
+            e = q
+        exprs.append(f"{e} AS c{i}")
+    return "SELECT " + ", ".join(exprs) + f" FROM {relation}"
+
+
 def assert_same_rows(df, con, sql: str) -> None:
-    got, want = spark_rows(df), duck_rows(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs sql {w}"
+    """Order-insensitive multiset equality of a Spark result and a DuckDB query (doubles to 6 places)."""
+    result = df.toArrow()
+    con.register("spark_result", result)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW expected AS {sql}")
+    got, want = _rounded(con, "spark_result"), _rounded(con, "expected")
+    n_got = con.execute("SELECT count(*) FROM spark_result").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM expected").fetchone()[0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    extra = con.execute(f"SELECT * FROM ({got} EXCEPT ALL {want}) LIMIT 3").fetchall()
+    missing = con.execute(f"SELECT * FROM ({want} EXCEPT ALL {got}) LIMIT 3").fetchall()
+    con.unregister("spark_result")
+    assert not extra and not missing, f"spark only: {extra}; sql only: {missing}"
