@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.schemas import PROFILE_SLOTS, STATION_COLUMNS, WEEKDAY_NAMES
+from demandcast.schemas import PROFILE_SLOTS, STATION_COLUMNS
 
 
 def active_station_hours(station_hourly: DataFrame, whitelist: DataFrame) -> DataFrame:
@@ -137,5 +137,3 @@ def shared_station_names(profile: DataFrame) -> DataFrame:
         .select("start_station_name", "ids")
     )
 
-
-WEEKDAY_ORDER = {name: i for i, name in enumerate(WEEKDAY_NAMES)}

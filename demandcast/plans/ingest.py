@@ -114,8 +114,9 @@ def ingest_trip_history(
 ) -> DataFrame:
     """Whole ingest: trips to the hourly totals table and the station profile table.
 
-    Writes ``hourly_totals``, ``station_profile`` and ``ingest_audit`` under
-    ``out_dir`` (overwriting), and returns the hourly totals as written.
+    Writes ``hourly_totals``, ``station_profile``, ``ingest_audit`` and a
+    one-row ``ingest_summary`` under ``out_dir`` (overwriting), and returns the
+    hourly totals as written.
     """
     out_dir = out_dir or run_dir(spark, "ingest")
     trips = harmonize_trip_schemas(spark, tables_dir)
@@ -138,11 +139,14 @@ def ingest_trip_history(
     overwrite_parquet(totals, f"{out_dir}/hourly_totals")
     overwrite_parquet(profile, f"{out_dir}/station_profile")
 
-    summary = read_parquet(spark, f"{out_dir}/ingest_audit").agg(
-        F.count(F.lit(1)).alias("files"), F.count_if("processed").alias("processed")
-    ).first()
-    log.info(
-        "ingest: %s files listed, %s processed; whitelist %s ids; station-hour rows %s, %s after whitelist",
-        summary["files"], summary["processed"], whitelist.count(), station_hourly.count(), hours.count(),
+    # Run report: files found and processed, whitelist size, station-hour rows before and after it.
+    audit_written = read_parquet(spark, f"{out_dir}/ingest_audit")
+    summary = (
+        audit_written.agg(F.count(F.lit(1)).alias("files"), F.count_if("processed").alias("processed"))
+        .crossJoin(whitelist.agg(F.count(F.lit(1)).alias("whitelisted_ids")))
+        .crossJoin(station_hourly.agg(F.count(F.lit(1)).alias("station_hour_rows")))
+        .crossJoin(hours.agg(F.count(F.lit(1)).alias("whitelisted_station_hour_rows")))
     )
+    overwrite_parquet(summary, f"{out_dir}/ingest_summary", single_file=True)
+    log.info("ingest: %s", read_parquet(spark, f"{out_dir}/ingest_summary").first().asDict())
     return read_parquet(spark, f"{out_dir}/hourly_totals")

@@ -40,7 +40,8 @@ def request_windows(
     The first window starts on the 1st of the start month; the last one ends
     on ``end``. Each window carries the location, zone and variables.
     """
-    dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    if dt.date.fromisoformat(start) > dt.date.fromisoformat(end):
+        raise ValueError(f"archive range starts after it ends: {start} > {end}")
     spec = spark.createDataFrame(
         [(start, end, latitude, longitude, timezone, variables)],
         "start string, end string, latitude double, longitude double, timezone string, hourly string",
