@@ -19,6 +19,8 @@ from demandcast.functions.calendar import weekday_name, weekday_name_of
 MAX_BROADCAST_SHARE_ROWS = 2_000_000
 # Salt buckets per slot when the shares are too large to broadcast.
 SALT_BUCKETS = 64
+# Target output rows per task: each hour row expands to one row per station.
+OUTPUT_ROWS_PER_TASK = 2_000_000
 
 
 def slot_keys(df: DataFrame, ts: str = "datetime") -> DataFrame:
@@ -28,8 +30,17 @@ def slot_keys(df: DataFrame, ts: str = "datetime") -> DataFrame:
 
 def join_on_slot(hours: DataFrame, shares: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SHARE_ROWS,
                  salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Pair each hour with every station share of its (dow, hour) slot."""
+    """Pair each hour with every station share of its (dow, hour) slot.
+
+    Each hour row expands to one row per station, so the hours are spread
+    over enough tasks for the expanded output before the join.
+    """
     n_shares = shares.count()
+    n_hours = hours.count()
+    expected = n_hours * max(1, n_shares // 168)
+    parallelism = hours.sparkSession.sparkContext.defaultParallelism
+    tasks = max(parallelism, -(-expected // OUTPUT_ROWS_PER_TASK))
+    hours = hours.repartition(min(tasks, max(1, n_hours)), "datetime")
     if n_shares <= max_broadcast_rows:
         return hours.join(F.broadcast(shares), ["dow", "hour"])
     salted_hours = hours.withColumn("salt", F.pmod(F.xxhash64("datetime"), F.lit(salt_buckets)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.schemas import PROFILE_SLOTS, STATION_COLUMNS
+from demandcast.schemas import PROFILE_SLOTS, STATION_COLUMNS, WEEKDAY_NAMES
 
 
 def active_station_hours(station_hourly: DataFrame, whitelist: DataFrame) -> DataFrame:
@@ -70,14 +70,33 @@ def _unpivot_slots(wide: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def weekday_hour_pivot(active_hours: DataFrame) -> DataFrame:
-    """Long form of the 168-slot profile: every (id, weekday, hour), zeros included."""
-    long = _unpivot_slots(weekday_hour_wide(active_hours), ["start_station_id"])
-    return long.select(
+    """Long form of the 168-slot profile: every (id, weekday, hour), zeros included.
+
+    Built without the wide pivot: each id is expanded to its 168 slots (a
+    generated array, not a join) and the slot sums are joined on the full key.
+    """
+    sums = active_hours.groupBy("start_station_id", "weekday", "hour").agg(
+        F.sum("hourly_count").cast("long").alias("n")
+    )
+    slots = F.array(*[F.struct(F.lit(d).alias("weekday"), F.lit(h).alias("hour")) for d in WEEKDAY_NAMES for h in range(24)])
+    grid = active_hours.select("start_station_id").distinct().select(
+        "start_station_id", F.inline(slots)
+    )
+    return grid.join(sums, ["start_station_id", "weekday", "hour"], "left").select(
+        "start_station_id", "weekday", "hour",
+        F.concat(F.col("weekday"), F.lit("_"), F.lpad(F.col("hour").cast("string"), 2, "0")).alias("slot"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("trips"),
+    )
+
+
+def long_profile(canonical: DataFrame, slot_trips: DataFrame) -> DataFrame:
+    """The station profile in long form (id, station_name, lower-case dow, hour, trips) from its parts."""
+    return slot_trips.join(canonical.select("start_station_id", "start_station_name"), "start_station_id").select(
         "start_station_id",
-        F.substring_index("slot", "_", 1).alias("weekday"),
-        F.substring_index("slot", "_", -1).cast("int").alias("hour"),
-        "slot",
-        F.col("trips").cast("long").alias("trips"),
+        F.col("start_station_name").alias("station_name"),
+        F.lower("weekday").alias("dow"),
+        "hour",
+        "trips",
     )
 
 

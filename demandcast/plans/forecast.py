@@ -39,13 +39,11 @@ SCORING_CUTOFF = "2025-01-01 00:00:00"
 
 # --- station shares and allocation -----------------------------------------
 
-def _profile(station_hourly: DataFrame, whitelist: DataFrame) -> DataFrame:
-    hours = st.active_station_hours(station_hourly, whitelist)
-    return st.station_profile(st.canonical_stations(st.station_variant_totals(hours)), st.weekday_hour_wide(hours))
-
-
 def shares_from(station_hourly: DataFrame, whitelist: DataFrame) -> DataFrame:
-    return st.station_shares(st.unpivot_profile(_profile(station_hourly, whitelist)))
+    """Station shares straight from the long profile (no 168-column round trip)."""
+    hours = st.active_station_hours(station_hourly, whitelist)
+    canonical = st.canonical_stations(st.station_variant_totals(hours))
+    return st.station_shares(st.long_profile(canonical, st.weekday_hour_pivot(hours)))
 
 
 def unpivot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +52,8 @@ def unpivot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.station_shares(unpivot_profile(spark, tables_dir))
+    trips = ingest.harmonize_trip_schemas(spark, tables_dir)
+    return shares_from(tr.station_hourly_counts(tr.parse_trip_times(trips)), tr.active_stations(trips))
 
 
 def station_shares(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
