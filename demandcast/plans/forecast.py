@@ -248,7 +248,7 @@ def save_artifacts(f: Fitted, out_dir: str, shares: DataFrame | None = None) ->
 def load_artifacts(spark: SparkSession, out_dir: str) -> tuple[PipelineModel, fe.FeatureState]:
     """Load a model and its feature state saved by :func:`save_artifacts`."""
     state = fe.FeatureState.from_json(spark.read.text(f"{out_dir}/feature_state").first()["value"])
-    return PipelineModel.load(f"{out_dir}/model"), state
+    return PipelineModel.read().session(spark).load(f"{out_dir}/model"), state
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -256,7 +256,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "model")
     f = fitted(spark, tables_dir)
     save_artifacts(f, out_dir)
-    model, _ = load_artifacts(spark, out_dir)
+    model, _ = load_artifacts(spark.newSession(), out_dir)
     rows = f.features.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     before = md.predict(f.model, rows, keep=("row_id",)).select("row_id", "datetime", "predicted")
     after = md.predict(model, rows, keep=("row_id",)).select("row_id", F.col("predicted").alias("reloaded"))
@@ -340,7 +340,7 @@ def score_new_hours(
         f"{out_dir}/feature_state"
     )
 
-    loaded, saved_state = load_artifacts(spark, out_dir)
+    loaded, saved_state = load_artifacts(spark.newSession(), out_dir)
     cal_after = fe.holiday_calendar(fe.years_of(after.withColumn("date", F.to_date("datetime"))))
     scoring = fe.feature_table(after, inputs.weather, cal_after, saved_state)
     scored = loaded.transform(md.model_input(scoring))
