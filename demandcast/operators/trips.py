@@ -135,10 +135,16 @@ def late_trip_rows(clean: DataFrame) -> DataFrame:
     ).select("source_file", "rows", "late_rows", "earliest_start")
 
 
-def approx_daily_active_stations(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct start stations per date (HyperLogLog++, relative error ``rsd``)."""
+def approx_daily_active_stations(clean: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct start stations per date with an HLL sketch per date.
+
+    The sketch holds at most 2^lg_config_k small registers (about 1.6% relative
+    error at k = 12), is merged map-side, and keeps small sets as an exact
+    list, so quiet days are counted exactly.
+    """
+    sketch = F.hll_sketch_agg("start_station_id", lg_config_k)
     return (
         clean.where(F.col("start_station_id").isNotNull())
         .groupBy("date")
-        .agg(F.approx_count_distinct("start_station_id", rsd).cast("long").alias("stations"))
+        .agg(F.hll_sketch_estimate(sketch).cast("long").alias("stations"))
     )

@@ -150,3 +150,11 @@ def ingest_trip_history(
     overwrite_parquet(summary, f"{out_dir}/ingest_summary", single_file=True)
     log.info("ingest: %s", read_parquet(spark, f"{out_dir}/ingest_summary").first().asDict())
     return read_parquet(spark, f"{out_dir}/hourly_totals")
+
+
+def parquet_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the hourly totals as a Parquet table (overwriting) and read the table back."""
+    out_dir = out_dir or run_dir(spark, "tables")
+    station_hourly = station_hourly_counts(spark, tables_dir)
+    overwrite_parquet(tr.system_hourly_totals(station_hourly), f"{out_dir}/hourly_totals")
+    return read_parquet(spark, f"{out_dir}/hourly_totals")

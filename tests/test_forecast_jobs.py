@@ -85,7 +85,10 @@ def test_station_forecasts(spark, folder):
     out = forecast.train_and_forecast(spark, folder)
     per_hour = out.groupBy("datetime").agg(F.sum("station_pred").alias("p"))
     scored = forecast.predict_demand(spark, folder).where(F.col("split") == "test").select("datetime", "predicted")
-    joined = per_hour.join(scored.dropDuplicates(["datetime"]), "datetime").collect()
+    # A duplicated weather hour gives two test rows (and two forecasts) for one datetime.
+    wanted = scored.groupBy("datetime").agg(F.sum("predicted").alias("predicted"))
+    joined = per_hour.join(wanted, "datetime").collect()
+    assert len(joined) == wanted.count()
     assert all(r["p"] == pytest.approx(r["predicted"]) or r["p"] == 0 for r in joined)
     errors = forecast.station_forecast_errors(spark, folder)
     n_test = scored.count()
