@@ -1,6 +1,7 @@
 """Each job against the reference SQL that states its result, on the dirty `odd` tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.plans import features, features_sql, forecast, forecast_sql, incremental, ingest, ingest_sql
 from demandcast.plans import reports, reports_sql, weather, weather_sql
@@ -68,3 +69,5 @@ def test_incremental_ingest_resumes_without_double_counting(spark, odd_db, tmp_p
     assert log.count() == log.select("path").distinct().count() == spark.read.parquet(
         f"{folder}/ride_files.parquet").count()
     assert_same_rows(incremental.current_table(spark, state), duck(folder), ingest_sql.STATION_HOURLY_COUNTS_SQL)
+    bad = {r[0] for r in ingest.listed_files(spark, folder).where(~F.col("header_ok")).select("path").collect()}
+    assert bad and {r[0] for r in log.where(F.col("status") == "quarantined").select("path").collect()} == bad
