@@ -120,8 +120,11 @@ def ingest_trip_history(
     """
     out_dir = out_dir or run_dir(spark, "ingest")
     trips = harmonize_trip_schemas(spark, tables_dir)
-    # One pass over raw trips; the stage table cuts lineage for the three outputs.
-    stage = overwrite_parquet(tr.file_station_hours(trips), f"{out_dir}/_stage/file_station_hours")
+    # One pass over raw trips; the stage table (partitioned by trip year, so readers
+    # of a period prune files) cuts lineage for the three outputs.
+    stage = overwrite_parquet(
+        tr.file_station_hours(trips), f"{out_dir}/_stage/file_station_hours", partition_by=["year"]
+    )
     fsh = read_parquet(spark, stage)
 
     file_counts = fsh.groupBy("source_file").agg(

@@ -71,3 +71,18 @@ def test_incremental_ingest_resumes_without_double_counting(spark, odd_db, tmp_p
     assert_same_rows(incremental.current_table(spark, state), duck(folder), ingest_sql.STATION_HOURLY_COUNTS_SQL)
     bad = {r[0] for r in ingest.listed_files(spark, folder).where(~F.col("header_ok")).select("path").collect()}
     assert bad and {r[0] for r in log.where(F.col("status") == "quarantined").select("path").collect()} == bad
+
+
+def test_ingest_job_writes_profile_audit_and_summary(spark, odd_db, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "ingest")
+    ingest.ingest_trip_history(spark, folder, out_dir=out)
+    assert_same_rows(spark.read.parquet(f"{out}/station_profile"), odd_db, ingest_sql.STATION_PROFILE_SQL)
+    assert_same_rows(spark.read.parquet(f"{out}/ingest_audit"), odd_db, ingest_sql.INGEST_AUDIT_SQL)
+    summary = spark.read.parquet(f"{out}/ingest_summary").first()
+    audit = spark.read.parquet(f"{out}/ingest_audit")
+    assert summary["files"] == audit.count() and summary["processed"] == audit.where("processed").count()
+    assert summary["whitelisted_station_hour_rows"] <= summary["station_hour_rows"]
+    # Running it again overwrites the same tables.
+    ingest.ingest_trip_history(spark, folder, out_dir=out)
+    assert_same_rows(spark.read.parquet(f"{out}/hourly_totals"), odd_db, ingest_sql.SYSTEM_HOURLY_TOTALS_SQL)
