@@ -68,3 +68,31 @@ def model_vs_baseline(metrics: DataFrame) -> DataFrame:
             F.struct(F.lit("RMSE").alias("metric"), F.col("m_rmse").alias("model"), F.col("b_rmse").alias("baseline")),
         )).alias("x")
     ).select("x.metric", "x.model", "x.baseline", (1 - F.try_divide(F.col("x.model"), F.col("x.baseline"))).alias("improvement"))
+
+
+def forecast_calibration(scored: DataFrame, buckets: int = 10, accuracy: int = 10000) -> DataFrame:
+    """Test rows grouped by approximate quantile bucket of the prediction: mean actual vs mean predicted.
+
+    Bucket edges are approximate quantiles of the predictions (one small
+    aggregate), so no global sort is needed; a well calibrated model has
+    mean_actual close to mean_predicted in every bucket.
+    """
+    test = scored.where(F.col("split") == "test") if "split" in scored.columns else scored
+    qs = [i / buckets for i in range(1, buckets)]
+    edges = test.agg(F.percentile_approx("predicted", qs, accuracy).alias("edges"))
+    # The edges are one row of buckets - 1 numbers.
+    bucketed = test.crossJoin(F.broadcast(edges)).select(
+        "actual", "predicted",
+        (F.size(F.filter("edges", lambda e: e <= F.col("predicted"))) + 1).cast("int").alias("bucket"),
+    )
+    return (
+        bucketed.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.min("predicted").alias("min_predicted"),
+            F.max("predicted").alias("max_predicted"),
+            F.avg("predicted").alias("mean_predicted"),
+            F.avg("actual").alias("mean_actual"),
+        )
+        .orderBy("bucket")
+    )

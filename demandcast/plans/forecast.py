@@ -352,3 +352,8 @@ def score_new_hours(
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relative importance of each of the 20 inputs in the trained trees."""
     return md.feature_importance(fitted(spark, tables_dir).model)
+
+
+def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean actual versus mean predicted demand per prediction decile of the test hours."""
+    return dg.forecast_calibration(fitted(spark, tables_dir).scored)

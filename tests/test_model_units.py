@@ -82,3 +82,14 @@ def test_hash_split_sizes_and_stability(spark):
     chrono = md.chronological_split(data).collect()
     last_train = max(r["datetime"] for r in chrono if r["split"] == "train")
     assert all(r["datetime"] > last_train for r in chrono if r["split"] == "test")
+
+
+def test_forecast_calibration_buckets(spark):
+    rows = [(float(i % 7), float(i)) for i in range(200)]
+    scored = spark.createDataFrame(rows, "actual double, predicted double")
+    got = dg.forecast_calibration(scored).collect()
+    assert sum(r["hours"] for r in got) == 200
+    assert [r["bucket"] for r in got] == sorted(r["bucket"] for r in got) and max(r["bucket"] for r in got) <= 10
+    means = [r["mean_predicted"] for r in got]
+    assert means == sorted(means)
+    assert all(got[i]["max_predicted"] < got[i + 1]["min_predicted"] for i in range(len(got) - 1))
