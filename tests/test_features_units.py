@@ -91,6 +91,7 @@ def test_payload_flatten(spark):
     from demandcast.schemas import WEATHER_HOURLY_BLOCK
     from pyspark.sql import types as T
 
+    # Weather responses made up for the test: a normal one, a failed one, one with short arrays.
     schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("hourly", WEATHER_HOURLY_BLOCK)])
     payloads = spark.createDataFrame(
         [(1, (["2025-01-20T08:00", "2025-01-20T09:00"], [-5.5, None], [0.0, 1.2], [3, 71])), (2, None),

@@ -92,6 +92,7 @@ def test_trip_scan_reads_only_needed_columns(spark, folder):
 
 
 def test_whitelist_is_exact_text(spark):
+    # Trip rows made up for the test.
     rows = [("2025/202501-x.csv", "72", "a", "1", "2"), ("2025/202501-x.csv", "72 ", "a", "1", "2"),
             ("2024/202401-x.csv", "80", "b", "1", "2"), ("2025/202502-x.csv", "81", "c", None, "2")]
     trips = spark.createDataFrame(rows, "source_file string, start_station_id string, start_station_name string, "
@@ -100,6 +101,7 @@ def test_whitelist_is_exact_text(spark):
 
 
 def test_canonical_variant_tie_break(spark):
+    # Station variants made up for the test.
     rows = [("1", "b", "40.7", "-74.0", 5), ("1", "a", "40.70", "-74.0", 5), ("1", "c", "40.7", "-74.0", 4)]
     vt = spark.createDataFrame(rows, "start_station_id string, start_station_name string, start_lat string, "
                                      "start_lng string, total bigint")

@@ -11,6 +11,7 @@ from demandcast.sources.trips import header_ok, null_if_token, resolve_aliases
 
 
 def test_time_formats_parse_row_by_row(spark):
+    # Time texts made up for the test, including deliberately impossible ones.
     cases = [
         ("2013-06-01 00:10:28", dt.datetime(2013, 6, 1, 0, 10, 28)),
         ("7/26/2016 8:14", dt.datetime(2016, 7, 26, 8, 14)),
