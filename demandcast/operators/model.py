@@ -86,7 +86,8 @@ def model_input(features: DataFrame, settings: TreeSettings = TreeSettings(), ke
     return (
         features.select(*cols, F.col("hourly_count").cast("double").alias("label"))
         .repartition(settings.partitions, "datetime")
-        .sortWithinPartitions("datetime", "label")
+        # Copies of one hour differ only in weather, so these keys order every row.
+        .sortWithinPartitions("datetime", "label", *WEATHER_FEATURES)
     )
 
 

@@ -93,3 +93,14 @@ def test_forecast_calibration_buckets(spark):
     means = [r["mean_predicted"] for r in got]
     assert means == sorted(means)
     assert all(got[i]["max_predicted"] < got[i + 1]["min_predicted"] for i in range(len(got) - 1))
+
+
+def test_fit_ignores_input_partitioning(spark):
+    data = md.hash_split(_planted(spark, hours=24 * 20)).cache()
+    settings = md.TreeSettings(trees=5)
+    train = data.where(F.col("split") == "train")
+    a = md.fit(train.repartition(3), settings)
+    b = md.fit(train.orderBy(F.desc("datetime")).repartition(11), settings)
+    pa = sorted((r["datetime"], r["predicted"]) for r in md.predict(a, data).collect())
+    pb = sorted((r["datetime"], r["predicted"]) for r in md.predict(b, data).collect())
+    assert pa == pb
