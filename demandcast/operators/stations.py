@@ -156,3 +156,30 @@ def shared_station_names(profile: DataFrame) -> DataFrame:
         .select("start_station_name", "ids")
     )
 
+
+
+def station_hour_coverage(active_hours: DataFrame, series_positions: DataFrame) -> DataFrame:
+    """Per whitelisted station: the share of system hours in its active span with a trip there.
+
+    ``series_positions`` holds each system hour (datetime) with its position
+    ``_pos`` in time order. The span of a station runs from its first to its
+    last trip hour; its length in system hours is a difference of positions,
+    so no range join is needed. Low coverage points at retired, relocated or
+    seasonal stations.
+    """
+    hour = F.make_timestamp_ntz(F.year("date"), F.month("date"), F.dayofmonth("date"), F.col("hour"), F.lit(0), F.lit(0))
+    per_station = active_hours.select("start_station_id", hour.alias("datetime")).groupBy("start_station_id").agg(
+        F.min("datetime").alias("first_hour"),
+        F.max("datetime").alias("last_hour"),
+        F.count_distinct("datetime").alias("active_hours"),
+    )
+    first = series_positions.select(F.col("datetime").alias("first_hour"), F.col("_pos").alias("p0"))
+    last = series_positions.select(F.col("datetime").alias("last_hour"), F.col("_pos").alias("p1"))
+    return (
+        per_station.join(first, "first_hour").join(last, "last_hour")
+        .select(
+            "start_station_id", "first_hour", "last_hour", "active_hours",
+            (F.col("p1") - F.col("p0") + 1).alias("span_hours"),
+        )
+        .withColumn("coverage", F.col("active_hours") / F.col("span_hours"))
+    )

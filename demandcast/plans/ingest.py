@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import stations as st
 from demandcast.operators import trips as tr
+from demandcast.operators.features import hourly_series
+from demandcast.operators.ordering import ordered_positions
 from demandcast.session import run_dir
 from demandcast.sources.storage import overwrite_parquet, read_parquet
 from demandcast.sources.tables import ride_files
@@ -161,3 +163,13 @@ def parquet_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     station_hourly = station_hourly_counts(spark, tables_dir)
     overwrite_parquet(tr.system_hourly_totals(station_hourly), f"{out_dir}/hourly_totals")
     return read_parquet(spark, f"{out_dir}/hourly_totals")
+
+
+def station_hour_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of system hours with a trip at each whitelisted station, within its active span."""
+    trips = harmonize_trip_schemas(spark, tables_dir)
+    counts = tr.station_hourly_counts(tr.parse_trip_times(trips))
+    hours = st.active_station_hours(counts, tr.active_stations(trips, ACTIVE_FILE_PREFIX))
+    series = hourly_series(tr.system_hourly_totals(counts))
+    positioned, _ = ordered_positions(series.select("datetime"), ["datetime"], F.to_date("datetime"))
+    return st.station_hour_coverage(hours, positioned)

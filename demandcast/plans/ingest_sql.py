@@ -183,3 +183,22 @@ SHARED_STATION_NAMES_SQL = _with("""
 SELECT start_station_name, list_sort(list(start_station_id)) AS ids
 FROM canonical GROUP BY start_station_name HAVING count(*) >= 2
 """)
+
+STATION_HOUR_COVERAGE_SQL = _with("""
+, sys_hours AS (
+  SELECT CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS datetime,
+         row_number() OVER (ORDER BY date, hour) - 1 AS pos
+  FROM (SELECT DISTINCT date, hour FROM station_hourly)
+),
+per_station AS (
+  SELECT start_station_id, min(CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR) AS first_hour,
+         max(CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR) AS last_hour,
+         count(DISTINCT CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR) AS active_hours
+  FROM active_hours GROUP BY start_station_id
+)
+SELECT p.start_station_id, p.first_hour, p.last_hour, CAST(p.active_hours AS BIGINT) AS active_hours,
+       CAST(b.pos - a.pos + 1 AS BIGINT) AS span_hours, p.active_hours / (b.pos - a.pos + 1) AS coverage
+FROM per_station p JOIN sys_hours a ON a.datetime = p.first_hour JOIN sys_hours b ON b.datetime = p.last_hour
+""")
+
+PARQUET_ROUNDTRIP_SQL = SYSTEM_HOURLY_TOTALS_SQL

@@ -12,7 +12,7 @@ CASES = [
         "harmonize_trip_schemas", "parse_trip_times", "ingest_audit", "active_stations", "station_hourly_counts",
         "system_hourly_totals", "active_station_hours", "station_variant_totals", "canonical_stations",
         "weekday_hour_pivot", "station_profile", "station_variant_report", "shared_station_names",
-        "late_trip_rows", "ingest_trip_history",
+        "late_trip_rows", "ingest_trip_history", "station_hour_coverage", "parquet_roundtrip",
     )
 ] + [
     (weather, weather_sql, n) for n in (
