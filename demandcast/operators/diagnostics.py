@@ -25,8 +25,16 @@ def residual_histogram(spark: SparkSession, scored: DataFrame, bins: int = 50) -
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     ).select("lo", ((F.col("hi") - F.col("lo")) / bins).alias("width"))
     # The range is one row: joining it replicates two numbers onto every residual.
-    binned = r.crossJoin(F.broadcast(rng)).select(
-        F.least(F.floor((F.col("r") - F.col("lo")) / F.col("width")).cast("int") + 1, F.lit(bins)).alias("bin")
+    guess = F.least(F.greatest(F.floor((F.col("r") - F.col("lo")) / F.col("width")).cast("int") + 1, F.lit(1)), F.lit(bins))
+    with_guess = r.crossJoin(F.broadcast(rng)).select("r", "lo", "width", guess.alias("g"))
+    # Division can land a value sitting exactly on an edge one bin off; settle it
+    # against the edges themselves, lower = lo + (bin-1)*width, upper = lo + bin*width.
+    lower = F.col("lo") + (F.col("g") - 1) * F.col("width")
+    upper = F.col("lo") + F.col("g") * F.col("width")
+    binned = with_guess.select(
+        F.when((F.col("r") < lower) & (F.col("g") > 1), F.col("g") - 1)
+        .when((F.col("r") >= upper) & (F.col("g") < bins), F.col("g") + 1)
+        .otherwise(F.col("g")).alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
     spine = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))

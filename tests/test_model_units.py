@@ -104,3 +104,19 @@ def test_fit_ignores_input_partitioning(spark):
     pa = sorted((r["datetime"], r["predicted"]) for r in md.predict(a, data).collect())
     pb = sorted((r["datetime"], r["predicted"]) for r in md.predict(b, data).collect())
     assert pa == pb
+
+
+def test_residual_histogram_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    values = [rnd.choice([0.1, 0.3, 0.7, 1.3, -2.9]) * rnd.randint(1, 9) for _ in range(400)] + [0.0, 2.5]
+    scored = spark.createDataFrame([(v, 0.0) for v in values], "actual double, predicted double")
+    got = [(r["bin"], r["rows"]) for r in dg.residual_histogram(spark, scored).collect()]
+    lo, hi = min(values), max(values)
+    width = (hi - lo) / 50
+    want = []
+    for b in range(1, 51):
+        lower, upper = lo + (b - 1) * width, lo + b * width
+        want.append((b, sum(1 for v in values if lower <= v < upper or (b == 50 and v == hi))))
+    assert got == want
