@@ -97,37 +97,59 @@ class Fitted:
     scored: DataFrame        # datetime, split, actual, predicted for every feature row
 
 
+@dataclass
+class Prepared:
+    """Feature table with its hold-out split, before any model is fitted."""
+
+    station_hourly: DataFrame
+    whitelist: DataFrame
+    features: DataFrame
+    state: fe.FeatureState
+
+
+_PREPARED: dict[tuple, Prepared] = {}
 _FITS: dict[tuple, Fitted] = {}
-_FIT_LOCK = threading.Lock()
+_FIT_LOCK = threading.RLock()
 
 
 def _fit_key(spark: SparkSession, tables_dir: str, settings: md.TreeSettings) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(tables_dir), settings)
 
 
+def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
+    """Feature table, fitted feature state and seeded split (built once per process)."""
+    key = _fit_key(spark, tables_dir, None)
+    with _FIT_LOCK:
+        if key not in _PREPARED:
+            ensure_checkpoint_dir(spark)
+            station_hourly = ingest.station_hourly_counts(spark, tables_dir).checkpoint()
+            whitelist = ingest.active_stations(spark, tables_dir).checkpoint()
+            inputs = feature_inputs(spark, tables_dir, station_hourly)
+            state = fe.fit_feature_state(inputs.series, inputs.weather, inputs.calendar)
+            features = fe.feature_table(inputs.series, inputs.weather, inputs.calendar, state).checkpoint()
+            split = md.hash_split(features).checkpoint()
+            _PREPARED[key] = Prepared(station_hourly, whitelist, split, state)
+        return _PREPARED[key]
+
+
 def fitted(spark: SparkSession, tables_dir: str, settings: md.TreeSettings = md.TreeSettings()) -> Fitted:
     """Features, hold-out split and the model trained on the training rows (fit once per process)."""
     key = _fit_key(spark, tables_dir, settings)
     with _FIT_LOCK:
         if key in _FITS:
             return _FITS[key]
-        ensure_checkpoint_dir(spark)
-        station_hourly = ingest.station_hourly_counts(spark, tables_dir).checkpoint()
-        whitelist = ingest.active_stations(spark, tables_dir).checkpoint()
-        inputs = feature_inputs(spark, tables_dir, station_hourly)
-        state = fe.fit_feature_state(inputs.series, inputs.weather, inputs.calendar)
-        features = fe.feature_table(inputs.series, inputs.weather, inputs.calendar, state).checkpoint()
-        split = md.hash_split(features).checkpoint()
-        model = md.fit(split.where(F.col("split") == "train"), settings)
+        p = prepared(spark, tables_dir)
+        state = fe.FeatureState(**{**p.state.__dict__})
+        model = md.fit(p.features.where(F.col("split") == "train"), settings)
         state.imputation = md.imputation_values(model)
-        scored = md.predict(model, split).checkpoint()
-        _FITS[key] = Fitted(station_hourly, whitelist, split, state, model, scored)
+        scored = md.predict(model, p.features).checkpoint()
+        _FITS[key] = Fitted(p.station_hourly, p.whitelist, p.features, state, model, scored)
         return _FITS[key]
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 80/20 split of the feature rows (datetime, split)."""
-    return fitted(spark, tables_dir).features.select("datetime", "split")
+    return prepared(spark, tables_dir).features.select("datetime", "split")
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +196,7 @@ def predict_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test rows with the training mean as the prediction."""
-    return _baseline(fitted(spark, tables_dir))
+    return md.mean_baseline(prepared(spark, tables_dir).features)
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +205,7 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _plain_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fitted(spark, tables_dir)
-    return f.features.drop("split")
+    return prepared(spark, tables_dir).features.drop("split")
 
 
 def time_series_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
