@@ -89,9 +89,11 @@ def active_stations(trips: DataFrame, file_prefix: str = "2025") -> DataFrame:
 
     Works on harmonized trips or on file_station_hours (start times are not consulted).
     """
+    # The contains() test is implied by the base-name test; it is the part the scan can evaluate.
     return (
         trips.where(
-            base_name(F.col("source_file")).startswith(file_prefix)
+            F.col("source_file").contains(file_prefix)
+            & base_name(F.col("source_file")).startswith(file_prefix)
             & F.col("start_station_id").isNotNull()
             & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
         )

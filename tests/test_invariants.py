@@ -107,3 +107,9 @@ def test_canonical_variant_tie_break(spark):
                                      "start_lng string, total bigint")
     r = st.canonical_stations(vt).first()
     assert (r["start_station_name"], r["start_lat"], r["total"]) == ("a", "40.70", 5)
+
+
+def test_whitelist_filter_reaches_the_scan(spark, folder):
+    plan = _plan(ingest.active_stations(spark, folder))
+    assert plan.count("StringContains(source_file,2025)") == 3
+    assert "start_station_name" not in plan.split("ReadSchema")[1].split("\n")[0]
