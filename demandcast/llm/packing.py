@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.llm.tokens import BATCH_BYTES, TOKENIZER_FILE, TextEncoder, by_bytes, tokenizer_path
+from demandcast.llm.tokens import BATCH_BYTES, TOKENIZER_FILE, by_bytes, text_encoder, tokenizer_path
 from demandcast.sources.tables import read_table
 
 #: Sequence ids of one task start this many apart from the next task's.
@@ -124,7 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str = TOKENIZER_FILE, capacity: i
     ])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path(tokenizer), keep_ids=True)
+        encoder = text_encoder(tokenizer_path(tokenizer), True)
         next_id = TaskContext.get().partitionId() * IDS_PER_TASK
         for batch in by_bytes(batches, "text", BATCH_BYTES):
             ids, begins = encoder.encode(batch.column("text"))

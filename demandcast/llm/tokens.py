@@ -10,6 +10,7 @@ words) are looked up instead of encoded again.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from array import array
@@ -125,6 +126,12 @@ class TextEncoder:
         return np.frombuffer(found.buffers()[2], "<u4", count=begins[-1]), begins
 
 
+@functools.lru_cache(maxsize=2)
+def text_encoder(path: str, keep_ids: bool) -> TextEncoder:
+    """One encoder per worker process, so that its tasks share what it remembers."""
+    return TextEncoder(path, keep_ids)
+
+
 class PieceCounter:
     """Counts ids with a ``sentencepiece`` model; texts are encoded whole."""
 
@@ -164,7 +171,7 @@ def count_tokens(docs: DataFrame, tokenizer: str = TOKENIZER_FILE, limit: int =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = tokenizer_path(tokenizer)
-        encoder = PieceCounter(path) if path.endswith(".model") else TextEncoder(path, keep_ids=False)
+        encoder = PieceCounter(path) if path.endswith(".model") else text_encoder(path, False)
         for batch in by_bytes(batches, "text", BATCH_BYTES):
             texts = batch.column("text")
             yield pa.RecordBatch.from_arrays(
