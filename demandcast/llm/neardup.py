@@ -9,9 +9,12 @@ shingle. Two documents agree in a register with the probability Jaccard
 similarity of their weights.
 
 Registers are banded to find candidates, and every candidate is verified on the
-texts. Members of a bucket are first compared with its smallest member alone;
-only members that this leaves in different groups are then compared with each
-other, so a large group of copies costs one comparison per copy.
+texts. Members of a bucket are first compared with its most central member
+alone. In buckets that this leaves in several groups, all members of different
+groups are then compared if the bucket is small, and else every member with a
+few members outside the main group. So a large group of copies costs a few
+comparisons per copy; in exchange, two groups that share large buckets only can
+stay apart if none of the members compared links them.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ from demandcast.sources.tables import read_table
 BANDS = 24
 ROWS = 6
 BATCH_BYTES = 2 << 20
+#: Buckets of up to so many members are compared in full.
+SMALL_BUCKET = 64
+#: In larger ones every member is compared with so many members outside the main group.
+HUBS = 4
 
 
 def signatures(text: np.ndarray, code: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -63,7 +70,8 @@ def band_keys(texts: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np.nd
     return key.view(np.int64), np.bincount(text, minlength=len(texts))
 
 
-def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS,
+                     small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, directly or over others.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored. Null
@@ -116,28 +124,37 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
         both = pairs.join(side("a"), "a").join(side("b"), "b")
         return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
-    alike = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    hubs = members.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    first = stored(members.join(hubs, ["band", "key"]).where("doc_id <> hub").select(
-        F.col("doc_id").alias("a"), F.col("hub").alias("b")
-    ).distinct(), "to_hubs")
-    links = stored(verified(first), "links")
-    groups = stored(connected_components(links), "groups")
-
-    own = stored(
-        members.join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("band", "key", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")),
-        "grouped",
+    # A text that others were copied from meets them in most bands, so it has the fullest buckets.
+    full = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(full, ["band", "key"]), "shared")
+    central = shared.groupBy("doc_id").agg(F.sum("n").alias("central"))
+    ranked = stored(shared.join(central, "doc_id"), "ranked")
+    rank = F.struct("central", (-F.col("doc_id")).alias("before"))
+    hubs = ranked.groupBy("band", "key").agg((-F.max(rank)["before"]).alias("hub"))
+    pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    first = stored(ranked.join(hubs, ["band", "key"]).where("doc_id <> hub").select(*pair("doc_id", "hub")).distinct(), "to_hubs")
+    groups = stored(connected_components(verified(first)), "groups")
+
+    grouped = stored(
+        ranked.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id")), "grouped"
     )
-    mixed = own.groupBy("band", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_ = stored(own.join(mixed.select("band", "key"), ["band", "key"]), "open")
-    a, b = (open_.select("band", "key", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "size", "group"))) for n in "ab")
-    across = a.join(b, ["band", "key"]).where((F.col("group_a") < F.col("group_b")) & alike(F.col("size_a"), F.col("size_b")))
-    tried = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    across = across.select(
-        F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")
-    ).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(verified(across), "more_links")
+    top = F.struct("central", (-F.col("doc_id")).alias("before"), "group")
+    mixed = grouped.groupBy("band", "key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.max(top)["group"].alias("main")
+    ).where("low < high").select("band", "key", "main")
+    open_ = stored(grouped.join(mixed, ["band", "key"]).select("band", "key", "doc_id", "size", "group", "n", "main"), "open")
+    draw = F.struct(F.xxhash64("doc_id", "band"), "doc_id", "size", "group")
+    slot = F.when(F.col("n") <= small_bucket, F.col("doc_id")).otherwise(F.pmod(F.hash("doc_id"), F.lit(HUBS)))
+    others = (
+        open_.where((F.col("n") <= small_bucket) | (F.col("group") != F.col("main")))
+        .groupBy("band", "key", slot.alias("slot")).agg(F.min(draw).alias("other")).drop("slot")
+    )
+    alike = F.least("size", "other.size") >= similarity * F.greatest("size", "other.size")
+    across = (
+        open_.join(others, ["band", "key"]).where((F.col("group") != F.col("other.group")) & alike)
+        .select(*pair("doc_id", "other.doc_id")).distinct()
+    )
+    more = stored(verified(across.join(first, ["a", "b"], "left_anti")), "more_links")
     bridged = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     final = stored(connected_components(bridged), "classes")
 
