@@ -151,7 +151,8 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
     )
     alike = F.least("size", "other.size") >= similarity * F.greatest("size", "other.size")
     across = (
-        open_.join(others, ["band", "key"]).where((F.col("group") != F.col("other.group")) & alike)
+        open_.join(others, ["band", "key"])
+        .where((F.col("group") != F.col("other.group")) & alike & ((F.col("n") > small_bucket) | (F.col("doc_id") < F.col("other.doc_id"))))
         .select(*pair("doc_id", "other.doc_id")).distinct()
     )
     more = stored(verified(across.join(first, ["a", "b"], "left_anti")), "more_links")
