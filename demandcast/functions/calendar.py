@@ -16,11 +16,6 @@ def _label(labels: tuple[str, ...], zero_based_index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in labels]), zero_based_index + 1)
 
 
-def monday_index(date: Column) -> Column:
-    """Weekday number with Monday 0 .. Sunday 6."""
-    return F.weekday(date)
-
-
 def weekday_name(date: Column) -> Column:
     """Full English weekday name, Monday .. Sunday."""
     return _label(WEEKDAY_NAMES, F.weekday(date))

@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date and time with a space, optional fraction of 1 to 9 digits.
-ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 # ISO date and time with a T separator, minutes or seconds precision.
-ISO_T = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?$"
+ISO_T = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?\z"
 # US order M/d/yyyy H:mm[:ss], month/day/hour with one or two digits.
-US_ORDER = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
+US_ORDER = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?\z"
 
 
 def canonical_time_text(text: Column) -> Column:

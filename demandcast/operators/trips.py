@@ -44,13 +44,27 @@ def parse_trip_times(trips: DataFrame) -> DataFrame:
     return with_calendar_parts(parsed)
 
 
+def complete(trips: DataFrame) -> DataFrame:
+    """Rows that name their start station and its place."""
+    return trips.dropna(subset=list(STATION_COLUMNS))
+
+
 def station_hourly_counts(clean: DataFrame) -> DataFrame:
     """Trips per local hour and station variant (exact station text); null keys dropped."""
-    keyed = clean.where(
-        F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull()
-        & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
+    return complete(clean).groupBy(*STATION_HOUR_KEYS).agg(F.count(F.lit(1)).alias("hourly_count"))
+
+
+def hourly_totals(trips: DataFrame) -> DataFrame:
+    """System-wide trips per local date and hour, straight from harmonized trips (batch or stream).
+
+    Only date and hour are shuffled, one partial count per task and hour.
+    """
+    start = complete(trips).select(parse_wallclock(F.col("started_at")).alias("start_time"))
+    return (
+        start.groupBy(F.col("start_time").cast("date").alias("date"), F.hour("start_time").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("total"))
+        .where(F.col("date").isNotNull())
     )
-    return keyed.groupBy(*STATION_HOUR_KEYS).agg(F.count(F.lit(1)).alias("hourly_count"))
 
 
 def system_hourly_totals(station_hourly: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.operators import features as fe
-from demandcast.operators import trips as tr
 from demandcast.plans import ingest
 from demandcast.session import ensure_checkpoint_dir, run_dir
 from demandcast.sources import weather as w
@@ -29,13 +28,12 @@ class FeatureInputs:
     calendar: DataFrame
 
 
-def feature_inputs(spark: SparkSession, tables_dir: str, station_hourly: DataFrame | None = None) -> FeatureInputs:
-    """Build the inputs once; the hourly series is checkpointed so state fitting and
+def feature_inputs(spark: SparkSession, tables_dir: str, totals: DataFrame | None = None) -> FeatureInputs:
+    """Build the inputs once, from ``totals`` (date, hour, total) if given, else from the trips; the hourly series is checkpointed so state fitting and
     the feature plan do not rescan the trips."""
     ensure_checkpoint_dir(spark)
-    if station_hourly is None:
-        station_hourly = ingest.station_hourly_counts(spark, tables_dir)
-    totals = tr.system_hourly_totals(station_hourly)
+    if totals is None:
+        totals = ingest.hourly_totals(spark, tables_dir)
     series = fe.hourly_series(totals).withColumn("date", F.to_date("datetime")).checkpoint()
     weather = w.normalize_weather(w.flatten_payloads(weather_payloads(spark, tables_dir))).checkpoint()
     calendar = fe.holiday_calendar(fe.years_of(series)).checkpoint()
@@ -50,18 +48,24 @@ def features_with_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
 
 def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly demand series: local hour timestamp, hour and count."""
-    return fe.hourly_series(tr.system_hourly_totals(ingest.station_hourly_counts(spark, tables_dir)))
+    return fe.hourly_series(ingest.hourly_totals(spark, tables_dir))
+
+
+def stored_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly series with its date, checkpointed for plans that use it more than once."""
+    ensure_checkpoint_dir(spark)
+    return hourly_series(spark, tables_dir).withColumn("date", F.to_date("datetime")).checkpoint()
 
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """dow, month, year and day_index per hour."""
-    series = hourly_series(spark, tables_dir).checkpoint()
+    series = stored_series(spark, tables_dir).drop("date")
     return fe.time_features(series, fe.series_origin(series)).select("datetime", "dow", "month", "year", "day_index")
 
 
 def cyclic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sine and cosine encodings of hour, weekday and month per hour."""
-    series = hourly_series(spark, tables_dir).checkpoint()
+    series = stored_series(spark, tables_dir).drop("date")
     timed = fe.time_features(series, fe.series_origin(series))
     return fe.cyclic_features(timed).select(
         "datetime", "hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos"
@@ -70,20 +74,19 @@ def cyclic_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekend and work-rush flags per hour."""
-    series = hourly_series(spark, tables_dir).checkpoint()
+    series = stored_series(spark, tables_dir).drop("date")
     timed = fe.time_features(series, fe.series_origin(series))
     return fe.calendar_flags(timed).select("datetime", "is_weekend", "work_rush")
 
 
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holiday dimension for every year present in the hourly totals."""
-    totals = tr.system_hourly_totals(ingest.station_hourly_counts(spark, tables_dir))
-    return fe.holiday_calendar(fe.years_of(totals))
+    return fe.holiday_calendar(fe.years_of(ingest.hourly_totals(spark, tables_dir)))
 
 
 def holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holiday, near-holiday and holiday code per hour."""
-    series = hourly_series(spark, tables_dir).withColumn("date", F.to_date("datetime")).checkpoint()
+    series = stored_series(spark, tables_dir)
     calendar = fe.holiday_calendar(fe.years_of(series)).checkpoint()
     codes = fe.fit_holiday_codes(series, calendar)
     return fe.holiday_flags(series, calendar, codes).select(
@@ -130,11 +133,6 @@ def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_parquet(spark, f"{out_dir}/features")
 
 
-def load_feature_state(spark: SparkSession, path: str) -> fe.FeatureState:
-    """Read a state written by :func:`build_feature_table` or the forecast job."""
-    return fe.FeatureState.from_json(spark.read.text(path).first()["value"])
-
-
 def feature_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five feature rows in time order."""
     features, _ = features_with_state(spark, tables_dir)

@@ -1,12 +1,12 @@
 """Restartable incremental trip ingest.
 
-Landed files are merged in landing order, any number of files per run. A
-run reads only the trips of its files, adds their station-hour counts to the
-stored table and writes a new table version; the run's entry in the file log
-is written last and is the commit. A run that stops half-way leaves a table
-version without a log entry, which later runs ignore, so no file is ever
-counted twice or partially. Files whose header lacks a logical column are
-quarantined in the log and never merged.
+Landed files are merged in landing order, any number of files per run. A run
+scans only the trips of its files and rewrites only the months that they touch:
+the stored table is partitioned by month, and each run writes a new version of
+its months. The run's entry in the file log is one file, written last, and is the
+commit. A run that stops half-way leaves months without a log entry, which later
+runs overwrite, so no file is ever counted twice or partially. Files whose header
+lacks a logical column are quarantined in the log and never merged.
 """
 
 from __future__ import annotations
@@ -21,40 +21,43 @@ from demandcast.operators import trips as tr
 from demandcast.plans.ingest import harmonize_trip_schemas, listed_files
 from demandcast.schemas import STATION_HOURLY
 from demandcast.session import run_dir
+from demandcast.sources.storage import overwrite_parquet, read_parquet
 
 log = logging.getLogger(__name__)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The file log: path, status ('merged' or 'quarantined'), batch, and the months its batch wrote."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(f"{state_dir}/file_log")
     except AnalysisException:
         return None
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The file log: path, status ('merged' or 'quarantined'), batch."""
-    return _read_or_none(spark, f"{state_dir}/file_log")
-
-
-def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored station-hour table as of the last committed run (empty before the first)."""
+def current_table(spark: SparkSession, state_dir: str, months: list[int] | None = None) -> DataFrame:
+    """The stored station-hour table, or some months of it, as of the last committed run."""
     log_df = committed_batches(spark, state_dir)
-    if log_df is None:
-        return spark.createDataFrame([], STATION_HOURLY)
-    last = log_df.agg(F.max("batch")).first()[0]
-    return spark.read.parquet(f"{state_dir}/station_hourly/version={last}")
+    latest: dict[int, list[int]] = {}
+    if log_df is not None:
+        written = log_df.select("batch", F.explode("months").alias("month")).groupBy("month").agg(F.max("batch"))
+        for month, batch in written.collect():
+            if months is None or month in months:
+                latest.setdefault(batch, []).append(month)
+    table = spark.createDataFrame([], STATION_HOURLY)
+    for batch, own in sorted(latest.items()):
+        version = read_parquet(spark, f"{state_dir}/station_hourly/version={batch}")
+        table = table.unionByName(version.where(F.col("month").isin(own)).drop("month"))
+    return table
 
 
 def merge_new_files(spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None) -> int:
     """Merge up to ``max_files`` not-yet-merged files, oldest landing first. Returns files taken."""
     log_df = committed_batches(spark, state_dir)
     files = listed_files(spark, tables_dir)
+    batch = 0
     if log_df is not None:
         files = files.join(log_df.select("path"), "path", "left_anti")
         batch = log_df.agg(F.max("batch")).first()[0] + 1
-    else:
-        batch = 0
     ordered = files.orderBy("landed_at", "path")
     if max_files is not None:
         ordered = ordered.limit(max_files)
@@ -63,21 +66,21 @@ def merge_new_files(spark: SparkSession, tables_dir: str, state_dir: str, max_fi
     if not taken:
         return 0
     good = [r["path"] for r in taken if r["header_ok"]]
-    trips = harmonize_trip_schemas(spark, tables_dir)
-    batch_files = spark.createDataFrame([(p,) for p in good], "source_file string")
-    new_counts = tr.station_hourly_counts(
-        tr.parse_trip_times(trips.join(F.broadcast(batch_files), "source_file", "left_semi"))
-    )
-    merged = (
-        current_table(spark, state_dir).unionByName(new_counts)
-        .groupBy("date", "hour", "start_station_id", "start_station_name", "start_lat", "start_lng", "weekday", "year")
-        .agg(F.sum("hourly_count").cast("long").alias("hourly_count"))
-    )
-    merged.write.mode("overwrite").parquet(f"{state_dir}/station_hourly/version={batch}")
-    entries = [(r["path"], "merged" if r["header_ok"] else "quarantined", batch) for r in taken]
-    spark.createDataFrame(entries, "path string, status string, batch int").write.mode("append").parquet(
-        f"{state_dir}/file_log"
-    )
+    trips = harmonize_trip_schemas(spark, tables_dir).where(F.col("source_file").isin(good))
+    month = (F.year("date") * 100 + F.month("date")).alias("month")
+    counted = tr.station_hourly_counts(tr.parse_trip_times(trips))
+    new = read_parquet(spark, overwrite_parquet(counted, f"{state_dir}/new_counts/batch={batch}"))
+    months = sorted(r[0] for r in new.select(month).distinct().collect())
+    if months:
+        merged = (
+            current_table(spark, state_dir, months).unionByName(new)
+            .groupBy(*tr.STATION_HOUR_KEYS).agg(F.sum("hourly_count").cast("long").alias("hourly_count"))
+            .select("*", month).hint("rebalance", "month")
+        )
+        overwrite_parquet(merged, f"{state_dir}/station_hourly/version={batch}", partition_by=["month"])
+    entries = [(r["path"], "merged" if r["header_ok"] else "quarantined", batch, months) for r in taken]
+    spark.createDataFrame(entries, "path string, status string, batch int, months array<int>").coalesce(1).write.mode(
+        "append").parquet(f"{state_dir}/file_log")
     log.info("incremental ingest: batch %s merged %s files, quarantined %s", batch, len(good), len(taken) - len(good))
     return len(taken)
 

@@ -44,7 +44,12 @@ def station_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def system_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """System-wide trips per local date and hour, ordered by date and hour."""
-    return tr.system_hourly_totals(station_hourly_counts(spark, tables_dir)).orderBy("date", "hour")
+    return hourly_totals(spark, tables_dir).orderBy("date", "hour")
+
+
+def hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """System-wide trips per local date and hour, in any order."""
+    return tr.hourly_totals(harmonize_trip_schemas(spark, tables_dir))
 
 
 def active_stations(spark: SparkSession, tables_dir: str, file_prefix: str = ACTIVE_FILE_PREFIX) -> DataFrame:
@@ -74,12 +79,18 @@ def weekday_hour_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.weekday_hour_pivot(active_station_hours(spark, tables_dir))
 
 
-def station_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published 173-column station profile ordered by id text."""
-    hours = active_station_hours(spark, tables_dir)
+def profile_of(hours: DataFrame) -> DataFrame:
+    """The 173-column profile of whitelisted station hours."""
     return st.station_profile(st.canonical_stations(st.station_variant_totals(hours)), st.weekday_hour_wide(hours))
 
 
+def station_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Published 173-column station profile ordered by id text; writes the table and reads it back."""
+    out_dir = out_dir or run_dir(spark, "profile")
+    overwrite_parquet(profile_of(active_station_hours(spark, tables_dir)), f"{out_dir}/station_profile")
+    return read_parquet(spark, f"{out_dir}/station_profile").orderBy("start_station_id")
+
+
 def station_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids recorded under more than one name or coordinate spelling."""
     return st.station_variant_report(station_hourly_counts(spark, tables_dir))
@@ -105,10 +116,47 @@ def listed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ride_files(spark, tables_dir).select("path", "landed_at", header_ok(F.col("header")).alias("header_ok"))
 
 
-def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per listed file: usable header, rows, parsable rows and whether it was processed."""
-    counts = tr.file_row_counts(harmonize_trip_schemas(spark, tables_dir))
-    return tr.ingest_audit(listed_files(spark, tables_dir), counts)
+def run_report(audit: DataFrame, whitelist: DataFrame, station_hourly: DataFrame) -> DataFrame:
+    """One row: files found and processed, whitelist size, station-hour rows before and after it."""
+    return (
+        audit.agg(F.count(F.lit(1)).alias("files"), F.count_if("processed").alias("processed"))
+        .crossJoin(whitelist.agg(F.count(F.lit(1)).alias("whitelisted_ids")))
+        .crossJoin(station_hourly.agg(F.count(F.lit(1)).alias("station_hour_rows")))
+        .crossJoin(st.active_station_hours(station_hourly, whitelist).agg(F.count(F.lit(1)).alias("whitelisted_station_hour_rows")))
+    )
+
+
+def audited_stage(spark: SparkSession, tables_dir: str, out_dir: str, file_prefix: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Reads the trips once and writes their per-file counts, the audit, the station hours and the run report.
+
+    Returns the audit, the whitelist and the station hours, as written.
+    """
+
+    def written(df: DataFrame, name: str, **kw) -> DataFrame:
+        return read_parquet(spark, overwrite_parquet(df, f"{out_dir}/{name}", **kw))
+
+    stage = written(tr.file_station_hours(harmonize_trip_schemas(spark, tables_dir)), "_stage/file_station_hours")
+    file_counts = stage.groupBy("source_file").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.sum(F.when(F.col("date").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("parsed_rows"),
+    )
+    audit = written(tr.ingest_audit(listed_files(spark, tables_dir), file_counts), "ingest_audit", single_file=True)
+    station_hourly = written(tr.station_hourly_from_file_counts(stage), "_stage/station_hours")
+    whitelist = written(tr.active_stations(stage, file_prefix), "_stage/whitelist")
+    report = written(run_report(audit, whitelist, station_hourly), "ingest_summary", single_file=True)
+    log.info("ingest: %s", report.first().asDict())
+    return audit, whitelist, station_hourly
+
+
+def ingest_audit(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, file_prefix: str = ACTIVE_FILE_PREFIX
+) -> DataFrame:
+    """Per listed file: usable header, rows, parsable rows and whether it was processed.
+
+    Also writes ``ingest_summary`` under ``out_dir``: files found and processed, whitelist
+    size, and station-hour rows before and after the whitelist.
+    """
+    return audited_stage(spark, tables_dir, out_dir or run_dir(spark, "audit"), file_prefix)[0]
 
 
 def ingest_trip_history(
@@ -118,50 +166,19 @@ def ingest_trip_history(
 
     Writes ``hourly_totals``, ``station_profile``, ``ingest_audit`` and a
     one-row ``ingest_summary`` under ``out_dir`` (overwriting), and returns the
-    hourly totals as written.
+    hourly totals as written. Layouts without a logical column are skipped.
     """
     out_dir = out_dir or run_dir(spark, "ingest")
-    trips = harmonize_trip_schemas(spark, tables_dir)
-    # One pass over raw trips; the stage table (partitioned by trip year, so readers
-    # of a period prune files) cuts lineage for the three outputs.
-    stage = overwrite_parquet(
-        tr.file_station_hours(trips), f"{out_dir}/_stage/file_station_hours", partition_by=["year"]
-    )
-    fsh = read_parquet(spark, stage)
-
-    file_counts = fsh.groupBy("source_file").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.sum(F.when(F.col("date").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("parsed_rows"),
-    )
-    audit = tr.ingest_audit(listed_files(spark, tables_dir), file_counts)
-    overwrite_parquet(audit, f"{out_dir}/ingest_audit", single_file=True)
-
-    station_hourly = tr.station_hourly_from_file_counts(fsh)
-    whitelist = tr.active_stations(fsh, file_prefix)
-    hours = st.active_station_hours(station_hourly, whitelist)
-    profile = st.station_profile(st.canonical_stations(st.station_variant_totals(hours)), st.weekday_hour_wide(hours))
-    totals = tr.system_hourly_totals(station_hourly).orderBy("date", "hour")
-    overwrite_parquet(totals, f"{out_dir}/hourly_totals")
-    overwrite_parquet(profile, f"{out_dir}/station_profile")
-
-    # Run report: files found and processed, whitelist size, station-hour rows before and after it.
-    audit_written = read_parquet(spark, f"{out_dir}/ingest_audit")
-    summary = (
-        audit_written.agg(F.count(F.lit(1)).alias("files"), F.count_if("processed").alias("processed"))
-        .crossJoin(whitelist.agg(F.count(F.lit(1)).alias("whitelisted_ids")))
-        .crossJoin(station_hourly.agg(F.count(F.lit(1)).alias("station_hour_rows")))
-        .crossJoin(hours.agg(F.count(F.lit(1)).alias("whitelisted_station_hour_rows")))
-    )
-    overwrite_parquet(summary, f"{out_dir}/ingest_summary", single_file=True)
-    log.info("ingest: %s", read_parquet(spark, f"{out_dir}/ingest_summary").first().asDict())
+    _, whitelist, station_hourly = audited_stage(spark, tables_dir, out_dir, file_prefix)
+    overwrite_parquet(tr.system_hourly_totals(station_hourly).orderBy("date", "hour"), f"{out_dir}/hourly_totals")
+    overwrite_parquet(profile_of(st.active_station_hours(station_hourly, whitelist)), f"{out_dir}/station_profile")
     return read_parquet(spark, f"{out_dir}/hourly_totals")
 
 
 def parquet_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the hourly totals as a Parquet table (overwriting) and read the table back."""
     out_dir = out_dir or run_dir(spark, "tables")
-    station_hourly = station_hourly_counts(spark, tables_dir)
-    overwrite_parquet(tr.system_hourly_totals(station_hourly), f"{out_dir}/hourly_totals")
+    overwrite_parquet(hourly_totals(spark, tables_dir), f"{out_dir}/hourly_totals")
     return read_parquet(spark, f"{out_dir}/hourly_totals")
 
 

@@ -126,8 +126,6 @@ FROM ids i CROSS JOIN slots s
 LEFT JOIN sums m ON m.start_station_id = i.start_station_id AND m.weekday = s.weekday AND m.hour = s.hour
 """)
 
-SYSTEM_TOTALS_FROM_CLEAN_SQL = SYSTEM_HOURLY_TOTALS_SQL
-
 STATION_VARIANT_REPORT_SQL = _with("""
 , variants AS (SELECT start_station_id, start_station_name, start_lat, start_lng, sum(hourly_count) AS trips
                FROM station_hourly GROUP BY ALL)

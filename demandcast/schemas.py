@@ -90,17 +90,6 @@ WEATHER_HOURLY_BLOCK = T.StructType([
     T.StructField("weathercode", T.ArrayType(T.IntegerType())),
 ])
 
-WEATHER_PAYLOAD = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("timezone", T.StringType()),
-    T.StructField("start_date", T.StringType()),
-    T.StructField("end_date", T.StringType()),
-    T.StructField("requested_at", T.TimestampNTZType()),
-    T.StructField("hourly", WEATHER_HOURLY_BLOCK),
-])
-
 # The 20 model inputs, in the order they enter the feature vector.
 FEATURE_COLUMNS: tuple[str, ...] = (
     "hour", "dow", "month", "day_index", "is_weekend", "work_rush",

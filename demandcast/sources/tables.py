@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TRIP_TABLES = ("rides_legacy", "rides_titled", "rides_current")
+
+def table_path(tables_dir: str, name: str) -> str:
+    """Where one landed table lies."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def ride_files(spark: SparkSession, tables_dir: str) -> DataFrame:

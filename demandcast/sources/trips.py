@@ -13,6 +13,7 @@ all strings, with null-like tokens turned into real nulls.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,21 +29,22 @@ from demandcast.schemas import (
     landed_column_name,
     string_schema,
 )
-from demandcast.sources.tables import read_table
+from demandcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 
-def resolve_aliases(header_fields: list[str] | tuple[str, ...]) -> dict[str, str] | None:
-    """Map each logical column to the first alias present in a header; None if one is missing."""
-    present = set(header_fields)
-    mapping = {}
-    for logical, aliases in TRIP_COLUMN_ALIASES.items():
-        found = next((a for a in aliases if a in present), None)
-        if found is None:
-            return None
-        mapping[logical] = found
-    return mapping
+def trip_columns(available: Iterable[str], written_as: Callable[[str], str] = str) -> dict[str, str]:
+    """For each logical column its preferred spelling among ``available``; columns without one are left out.
+
+    ``written_as`` turns a header spelling into the name it has in ``available``.
+    """
+    ranked = [
+        (rank, logical, written_as(alias))
+        for logical, aliases in TRIP_COLUMN_ALIASES.items() for rank, alias in enumerate(aliases)
+    ]
+    usable = sorted(set(ranked), reverse=True)
+    return {logical: name for _, logical, name in usable if name in set(available)}
 
 
 def null_if_token(c: Column) -> Column:
@@ -69,22 +71,19 @@ def header_ok(header: Column) -> Column:
 
 
 def harmonize_layout(
-    rows: DataFrame, fields: list[str] | tuple[str, ...], column_for=landed_column_name,
-    source_file: Column | None = None,
+    rows: DataFrame, written_as: Callable[[str], str] = landed_column_name, source_file: Column | None = None,
 ) -> DataFrame:
-    """Project one layout's rows onto the logical trip columns.
+    """Project one layout's rows onto the logical trip columns, by the columns that ``rows`` really has.
 
-    ``fields`` is the layout's header as written; ``column_for`` maps a header
-    field to the column holding it in ``rows``. Raises ValueError when the
-    layout lacks a logical column.
+    Raises ValueError when the layout lacks a logical column.
     """
-    mapping = resolve_aliases(fields)
-    if mapping is None:
-        raise ValueError(f"trip layout lacks a required column: {list(fields)}")
+    found = trip_columns(rows.columns, written_as)
+    if len(found) < len(LOGICAL_TRIP_COLUMNS):
+        raise ValueError(f"trip layout lacks a required column: {rows.columns}")
     src = source_file if source_file is not None else F.col("source_file")
     return rows.select(
         src.cast("string").alias("source_file"),
-        *[null_if_token(F.col(f"`{column_for(mapping[c])}`").cast("string")).alias(c) for c in LOGICAL_TRIP_COLUMNS],
+        *[null_if_token(F.col(f"`{found[c]}`").cast("string")).alias(c) for c in LOGICAL_TRIP_COLUMNS],
     )
 
 
@@ -96,16 +95,21 @@ class TripScan:
     rejected: list[tuple[str, ...]] = field(default_factory=list)
 
 
-def landed_trips(spark: SparkSession, tables_dir: str, layouts: dict | None = None) -> TripScan:
-    """Harmonized trips from the landed per-layout tables of ``tables_dir``."""
-    layouts = layouts or LANDED_TRIP_LAYOUTS
+def landed_trips(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] = tuple(LANDED_TRIP_LAYOUTS)) -> TripScan:
+    """Harmonized trips from the landed per-layout tables of ``tables_dir``.
+
+    Each table is read with a declared all-string schema of the columns it holds.
+    One that lacks a logical column is reported and skipped.
+    """
     parts, rejected = [], []
-    for table, fields in layouts.items():
+    for table in tables:
+        path = table_path(tables_dir, table)
+        columns = spark.read.parquet(path).columns
         try:
-            parts.append(harmonize_layout(read_table(spark, tables_dir, table), fields))
+            parts.append(harmonize_layout(spark.read.schema(string_schema(columns)).parquet(path)))
         except ValueError:
-            log.warning("skipping trip table %s: header lacks a logical column", table)
-            rejected.append(tuple(fields))
+            log.warning("skipping trip table %s: a logical column is missing in %s", table, columns)
+            rejected.append(tuple(columns))
     if not parts:
         return TripScan(spark.createDataFrame([], HARMONIZED_TRIPS), rejected)
     trips = parts[0]
@@ -138,7 +142,7 @@ def list_trip_files(spark: SparkSession, root: str) -> DataFrame:
             for path in batch["path"]:
                 if "://" in path:
                     scheme, rest = path.split("://", 1)
-                    uri = f"{scheme}://{quote(rest, safe='/:@')}"
+                    uri = f"{scheme.replace('s3a', 's3')}://{quote(rest, safe='/:@')}"
                 else:
                     uri = "file://" + quote(path[len("file:"):] if path.startswith("file:") else path)
                 filesystem, inner = pafs.FileSystem.from_uri(uri)
@@ -178,7 +182,7 @@ def scan_trip_csv(spark: SparkSession, root: str) -> tuple[TripScan, DataFrame]:
     parts, rejected = [], []
     for header in headers:
         fields = _csv_fields(header)
-        if resolve_aliases(fields) is None:
+        if len(trip_columns(fields)) < len(LOGICAL_TRIP_COLUMNS):
             log.warning("skipping files with header %r: a logical column is missing", header)
             rejected.append(tuple(fields))
             continue
@@ -191,7 +195,7 @@ def scan_trip_csv(spark: SparkSession, root: str) -> tuple[TripScan, DataFrame]:
             .option("escape", "\"")
             .csv(paths)
         )
-        parts.append(harmonize_layout(raw, fields, column_for=lambda f: f, source_file=F.col("_metadata.file_path")))
+        parts.append(harmonize_layout(raw, str, F.col("_metadata.file_path")))
     if not parts:
         return TripScan(spark.createDataFrame([], HARMONIZED_TRIPS), rejected), files
     trips = parts[0]

@@ -1,13 +1,13 @@
 """Streaming hourly system totals over trip files as they land.
 
-Each trip layout has its own landing folder of files (one file per landed
-export, its modification time the landing time). One file-source stream per
-layout is harmonized, the streams are unioned, trip times parsed, and running
-totals per (date, hour) kept in streaming state. No watermark is set: a row
-months late still updates its hour, and the state holds one row per local
-hour (about 105,000 for twelve years), so it stays bounded. Every micro-batch
-rewrites the complete totals table, which makes the sink idempotent; with the
-checkpoint a restart neither loses nor double-counts a file.
+All layouts land in one folder, one file or folder per export, its modification
+time the landing time, and one file-source stream takes them in that order. The
+stream's schema holds the columns of every layout; a row's values are in the
+columns of its own. No watermark is set: a row months late still updates its
+hour, and the state holds one row per local hour (about 105,000 for twelve
+years), so it stays bounded. Every micro-batch rewrites the complete totals
+table, which makes the sink idempotent; with the checkpoint a restart neither
+loses nor double-counts a file.
 """
 
 from __future__ import annotations
@@ -15,50 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.timeparse import parse_wallclock
-from demandcast.schemas import landed_column_name, string_schema
-from demandcast.sources.trips import harmonize_layout
+from demandcast.operators.trips import hourly_totals
+from demandcast.schemas import LANDED_TRIP_LAYOUTS, TRIP_COLUMN_ALIASES, landed_column_name, string_schema
+from demandcast.sources.trips import null_if_token
 
+#: The file source skips files this much older than the newest one it has seen; no export is.
+OLDEST_FILE = "36500d"
 
-def trip_stream(spark: SparkSession, landing: dict[str, tuple[str, ...]], files_per_trigger: int = 1) -> DataFrame:
-    """Harmonized trip rows streamed from per-layout landing folders.
-
-    ``landing`` maps a folder of Parquet trip files to its layout's header
-    fields; files hold the landed columns plus ``source_file``.
-    """
-    streams = []
-    for folder, fields in landing.items():
-        columns = [landed_column_name(f) for f in fields] + ["source_file"]
-        raw = (
-            spark.readStream.schema(string_schema(columns))
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder)
-        )
-        streams.append(harmonize_layout(raw, fields))
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
 
+def trip_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    """Harmonized trip rows streamed from a folder of Parquet trip files of any layout.
 
-def running_hourly_totals(trips: DataFrame) -> DataFrame:
-    """Running trip totals per local (date, hour) of complete, parsable trips."""
-    start = parse_wallclock(F.col("started_at"))
-    keyed = trips.where(
-        F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull()
-        & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
-    ).select(start.alias("start_time")).where(F.col("start_time").isNotNull())
-    return keyed.groupBy(F.col("start_time").cast("date").alias("date"), F.hour("start_time").alias("hour")).agg(
-        F.count(F.lit(1)).cast("long").alias("total")
+    Files hold their layout's landed columns; ``source_file`` is a column or a folder name.
+    """
+    columns = dict.fromkeys(landed_column_name(f) for fields in LANDED_TRIP_LAYOUTS.values() for f in fields)
+    raw = (
+        spark.readStream.schema(string_schema([*columns, "source_file"]))
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", OLDEST_FILE)
+        .parquet(landing)
     )
+    spelled = {c: dict.fromkeys(map(landed_column_name, aliases)) for c, aliases in TRIP_COLUMN_ALIASES.items()}
+    return raw.select("source_file", *(F.coalesce(*(null_if_token(F.col(a)) for a in names)).alias(c) for c, names in spelled.items()))
 
 
 def run_hourly_totals_stream(
-    spark: SparkSession, landing: dict[str, tuple[str, ...]], sink_dir: str, checkpoint_dir: str,
+    spark: SparkSession, landing: str, sink_dir: str, checkpoint_dir: str,
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Process every landed file available now, then return the totals table as written."""
-    totals = running_hourly_totals(trip_stream(spark, landing, files_per_trigger))
+    totals = hourly_totals(trip_stream(spark, landing, files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.calendar import easter_sunday, weekday_name
 from demandcast.functions.timeparse import parse_wallclock
 from demandcast.operators import features as fe
-from demandcast.sources.trips import header_ok, null_if_token, resolve_aliases
+from demandcast.sources.trips import header_ok, null_if_token, trip_columns
 
 
 def test_time_formats_parse_row_by_row(spark):
@@ -60,8 +60,8 @@ def test_null_tokens_are_exact(spark):
 
 
 def test_alias_resolution_and_header_check(spark):
-    assert resolve_aliases(["ride_id", "started_at", "duration_min"]) is None
-    m = resolve_aliases(["Start Time", "Start Station ID", "Start Station Name", "Start Station Latitude",
+    assert trip_columns(["ride_id", "started_at", "duration_min"]) == {"started_at": "started_at"}
+    m = trip_columns(["Start Time", "Start Station ID", "Start Station Name", "Start Station Latitude",
                          "Start Station Longitude"])
     assert m["started_at"] == "Start Time" and m["start_lat"] == "Start Station Latitude"
     headers = [

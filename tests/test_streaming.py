@@ -32,7 +32,7 @@ def _land(folder, name, rows, source):
 def test_stream_restart_counts_each_file_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    folders = {str(landing): CURRENT_HEADER}
+    folders = str(landing)
     sink, checkpoint = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
 
     _land(str(landing), "a.parquet", [_trip("2025-01-20 08:01:00"), _trip("2025-01-20 08:30:00"),
@@ -48,3 +48,15 @@ def test_stream_restart_counts_each_file_once(spark, tmp_path):
     # Nothing new: a third run changes nothing.
     third = {(r["date"], r["hour"]): r["total"] for r in run_hourly_totals_stream(spark, folders, sink, checkpoint).collect()}
     assert third == second
+
+
+def test_file_stamped_long_before_the_last_one_counts_after_a_restart(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    sink, checkpoint = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
+    _land(str(landing), "new.parquet", [_trip("2025-03-01 08:00:00")], "2025/202503-a.csv")
+    run_hourly_totals_stream(spark, str(landing), sink, checkpoint)
+    _land(str(landing), "old.parquet", [_trip("2025-03-01 08:10:00")], "2025/202503-b.csv")
+    month_ago = os.path.getmtime(landing / "new.parquet") - 30 * 86400
+    os.utime(landing / "old.parquet", (month_ago, month_ago))
+    assert [r["total"] for r in run_hourly_totals_stream(spark, str(landing), sink, checkpoint).collect()] == [2]
