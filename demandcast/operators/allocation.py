@@ -2,10 +2,9 @@
 
 Shares are keyed by (lower-case weekday, hour): 168 slots. Joining hours to
 shares on the slot pairs every hour with every station of the profile, which
-is the required output (hours x stations), without a cross join. With only
-168 distinct keys a shuffle join would pile each slot into one task, so the
-shares side is broadcast when its row count is under a checked bound; above
-it, both sides are salted so each slot spreads over many tasks.
+is the required output (hours x stations), without a cross join. The hours are
+broadcast: the calendar bounds them (about 105,000 for twelve years). The shares,
+which grow with the network, stay where they are, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -15,46 +14,29 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import weekday_name, weekday_name_of
 
-# Above this many share rows (stations x 168) the shares are not broadcast.
-MAX_BROADCAST_SHARE_ROWS = 2_000_000
-# Salt buckets per slot when the shares are too large to broadcast.
-SALT_BUCKETS = 64
-# Target output rows per task: each hour row expands to one row per station.
-OUTPUT_ROWS_PER_TASK = 2_000_000
-
-
 def slot_keys(df: DataFrame, ts: str = "datetime") -> DataFrame:
     """Add the share slot of a local hour: lower-case weekday name and hour."""
     return df.withColumn("dow", F.lower(weekday_name(F.to_date(ts)))).withColumn("hour", F.hour(ts))
 
 
-def join_on_slot(hours: DataFrame, shares: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_SHARE_ROWS,
-                 salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def join_on_slot(hours: DataFrame, shares: DataFrame) -> DataFrame:
     """Pair each hour with every station share of its (dow, hour) slot.
 
-    Each hour row expands to one row per station, so the hours are spread
-    over enough tasks for the expanded output before the join.
+    Each share expands to all hours of its slot, so the shares are dealt out
+    over a fixed number of tasks that adaptive execution does not merge.
     """
-    n_shares = shares.count()
-    n_hours = hours.count()
-    expected = n_hours * max(1, n_shares // 168)
-    parallelism = hours.sparkSession.sparkContext.defaultParallelism
-    tasks = max(parallelism, -(-expected // OUTPUT_ROWS_PER_TASK))
-    hours = hours.repartition(min(tasks, max(1, n_hours)), "datetime")
-    if n_shares <= max_broadcast_rows:
-        return hours.join(F.broadcast(shares), ["dow", "hour"])
-    salted_hours = hours.withColumn("salt", F.pmod(F.xxhash64("datetime"), F.lit(salt_buckets)).cast("int"))
-    salted_shares = shares.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_hours.join(salted_shares, ["dow", "hour", "salt"]).drop("salt")
-
-
-def allocate(forecasts: DataFrame, shares: DataFrame, value: str = "forecast", **kw) -> DataFrame:
+    tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shares.repartition(tasks, "start_station_id", "dow", "hour")
+    return spread.join(F.broadcast(hours), ["dow", "hour"])
+
+
+def allocate(forecasts: DataFrame, shares: DataFrame, value: str = "forecast") -> DataFrame:
     """station_pred = forecast x share for every (hour, station); no rounding or clipping.
 
     ``forecasts`` has datetime and ``value``; ``shares`` has start_station_id,
     station_name, dow, hour, share.
     """
-    paired = join_on_slot(slot_keys(forecasts), shares, **kw)
+    paired = join_on_slot(slot_keys(forecasts), shares)
     return paired.select(
         "start_station_id", "station_name", "datetime", value,
         (F.col(value) * F.col("share")).alias("station_pred"),
@@ -68,13 +50,24 @@ def slot_mean_forecast(series: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(means), ["dow", "hour"]).select("datetime", "forecast")
 
 
-def predicted_share(allocations: DataFrame) -> DataFrame:
-    """Each station's part of its hour's allocated total; null when the total is 0."""
-    per_hour = Window.partitionBy("datetime")
-    return allocations.select(
-        "start_station_id", "station_name", "datetime",
-        F.try_divide(F.col("station_pred"), F.sum("station_pred").over(per_hour)).alias("predicted_share"),
-    )
+def predicted_share(forecasts: DataFrame, shares: DataFrame, value: str = "forecast") -> DataFrame:
+    """Each station's part of its hour's allocated total; null when the total is 0.
+
+    ``shares`` may be a part of the stations if it has ``slot_total``, the sum of
+    all stations' shares in the slot.
+    """
+    if "slot_total" not in shares.columns:
+        shares = with_slot_totals(shares)
+    at_hour = Window.partitionBy("datetime")
+    hours = slot_keys(forecasts).withColumn("hour_value", F.sum(value).over(at_hour))
+    part = F.try_divide(F.col(value) * F.col("share"), F.col("hour_value") * F.col("slot_total"))
+    return join_on_slot(hours, shares).select("start_station_id", "station_name", "datetime", part.alias("predicted_share"))
+
+
+def with_slot_totals(shares: DataFrame) -> DataFrame:
+    """Add the sum of all stations' shares in each (dow, hour) slot."""
+    totals = shares.groupBy("dow", "hour").agg(F.sum("share").alias("slot_total"))
+    return shares.join(F.broadcast(totals), ["dow", "hour"])
 
 
 def station_forecast_errors(forecasts: DataFrame, station_hourly: DataFrame) -> DataFrame:
@@ -110,10 +103,10 @@ def sample_stations(shares: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
     )
 
 
-def weekly_predicted_share(forecasts: DataFrame, sampled: DataFrame) -> DataFrame:
+def weekly_predicted_share(forecasts: DataFrame, shares: DataFrame, sampled: DataFrame, value: str = "forecast") -> DataFrame:
     """For sampled names: unweighted mean of each hour's predicted share, by weekday."""
-    shared = predicted_share(forecasts)
-    kept = shared.join(F.broadcast(sampled.select("station_name")), "station_name", "left_semi")
+    own = with_slot_totals(shares).join(F.broadcast(sampled.select("station_name")), "station_name", "left_semi")
+    kept = predicted_share(forecasts, own, value)
     return (
         kept.withColumn("dow", F.weekday(F.to_date("datetime")))
         .groupBy("station_name", "dow")

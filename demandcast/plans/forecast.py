@@ -5,16 +5,14 @@ hourly system forecast. Model side: seeded hold-out split of the hourly
 feature table, boosted trees, evaluation against a mean baseline,
 expanding time-series folds, diagnostics and saved artifacts.
 
-Fitting is the expensive step, so one fit per (session, data folder,
-settings) is kept for the life of the process and shared by the queries
-that score with it; every query still reads the landed tables.
+Every job builds its features and fits its model from the tables as they are
+when it is called. Fitting is the expensive step, so the jobs that score with a
+model take an existing one as ``fit``.
 """
 
 from __future__ import annotations
 
 import logging
-import os
-import threading
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -63,19 +61,21 @@ def station_shares(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return read_parquet(spark, f"{out_dir}/shares")
 
 
+def _slot_forecast(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The slot-mean forecast of every hour, and the station shares."""
+    ensure_checkpoint_dir(spark)
+    series = fe.hourly_series(ingest.hourly_totals(spark, tables_dir))
+    return al.slot_mean_forecast(series), _shares(spark, tables_dir).checkpoint()
+
+
 def allocate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stand-in forecast (slot mean of the hourly series) split across every station."""
-    ensure_checkpoint_dir(spark)
-    station_hourly = ingest.station_hourly_counts(spark, tables_dir).checkpoint()
-    whitelist = ingest.active_stations(spark, tables_dir)
-    shares = shares_from(station_hourly, whitelist).checkpoint()
-    series = fe.hourly_series(tr.system_hourly_totals(station_hourly))
-    return al.allocate(al.slot_mean_forecast(series), shares)
+    return al.allocate(*_slot_forecast(spark, tables_dir))
 
 
 def predicted_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's part of its hour's allocated forecast."""
-    return al.predicted_share(allocate_forecast(spark, tables_dir))
+    return al.predicted_share(*_slot_forecast(spark, tables_dir))
 
 
 def sample_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,66 +85,36 @@ def sample_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- model ------------------------------------------------------------------
 
-@dataclass
-class Fitted:
-    """Everything one fit produces, shared by the scoring queries."""
-
-    station_hourly: DataFrame
-    whitelist: DataFrame
-    features: DataFrame      # feature table with a split column, checkpointed
-    state: fe.FeatureState
-    model: PipelineModel
-    scored: DataFrame        # datetime, split, actual, predicted for every feature row
-
-
 @dataclass
 class Prepared:
     """Feature table with its hold-out split, before any model is fitted."""
 
-    station_hourly: DataFrame
-    whitelist: DataFrame
-    features: DataFrame
+    features: DataFrame      # feature table with a split column, checkpointed
     state: fe.FeatureState
 
 
-_PREPARED: dict[tuple, Prepared] = {}
-_FITS: dict[tuple, Fitted] = {}
-_FIT_LOCK = threading.RLock()
-
+@dataclass
+class Fitted(Prepared):
+    """Everything one fit produces, for the jobs that score with it."""
 
-def _fit_key(spark: SparkSession, tables_dir: str, settings: md.TreeSettings) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(tables_dir), settings)
+    model: PipelineModel
+    scored: DataFrame        # datetime, split, actual, predicted for every feature row
 
 
 def prepared(spark: SparkSession, tables_dir: str) -> Prepared:
-    """Feature table, fitted feature state and seeded split (built once per process)."""
-    key = _fit_key(spark, tables_dir, None)
-    with _FIT_LOCK:
-        if key not in _PREPARED:
-            ensure_checkpoint_dir(spark)
-            station_hourly = ingest.station_hourly_counts(spark, tables_dir).checkpoint()
-            whitelist = ingest.active_stations(spark, tables_dir).checkpoint()
-            inputs = feature_inputs(spark, tables_dir, station_hourly)
-            state = fe.fit_feature_state(inputs.series, inputs.weather, inputs.calendar)
-            features = fe.feature_table(inputs.series, inputs.weather, inputs.calendar, state).checkpoint()
-            split = md.hash_split(features).checkpoint()
-            _PREPARED[key] = Prepared(station_hourly, whitelist, split, state)
-        return _PREPARED[key]
+    """Feature table, fitted feature state and seeded split."""
+    inputs = feature_inputs(spark, tables_dir)
+    state = fe.fit_feature_state(inputs.series, inputs.weather, inputs.calendar)
+    features = fe.feature_table(inputs.series, inputs.weather, inputs.calendar, state).checkpoint()
+    return Prepared(md.hash_split(features).checkpoint(), state)
 
 
 def fitted(spark: SparkSession, tables_dir: str, settings: md.TreeSettings = md.TreeSettings()) -> Fitted:
-    """Features, hold-out split and the model trained on the training rows (fit once per process)."""
-    key = _fit_key(spark, tables_dir, settings)
-    with _FIT_LOCK:
-        if key in _FITS:
-            return _FITS[key]
-        p = prepared(spark, tables_dir)
-        state = fe.FeatureState(**{**p.state.__dict__})
-        model = md.fit(p.features.where(F.col("split") == "train"), settings)
-        state.imputation = md.imputation_values(model)
-        scored = md.predict(model, p.features).checkpoint()
-        _FITS[key] = Fitted(p.station_hourly, p.whitelist, p.features, state, model, scored)
-        return _FITS[key]
+    """Features, hold-out split and the model trained on the training rows."""
+    p = prepared(spark, tables_dir)
+    model = md.fit(p.features.where(F.col("split") == "train"), settings)
+    p.state.imputation = md.imputation_values(model)
+    return Fitted(p.features, p.state, model, md.predict(model, p.features).checkpoint())
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,9 +138,9 @@ def _metrics(f: Fitted) -> DataFrame:
     return md.regression_metrics(f.scored.where(F.col("split") == "test"), _baseline(f))
 
 
-def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_demand_model(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """One row: split sizes, tree count and test MAE of model and mean baseline."""
-    f = fitted(spark, tables_dir)
+    f = fit or fitted(spark, tables_dir)
     sizes = f.features.groupBy().agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test")
     )
@@ -183,15 +153,15 @@ def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def validation_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validation_curve(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Test RMSE per tree count 1..100, with the best count marked."""
-    f = fitted(spark, tables_dir)
+    f = fit or fitted(spark, tables_dir)
     return md.validation_curve(f.model, f.features.where(F.col("split") == "test"))
 
 
-def predict_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_demand(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Every feature row scored: datetime, split, actual, predicted."""
-    return fitted(spark, tables_dir).scored
+    return (fit or fitted(spark, tables_dir)).scored
 
 
 def mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,9 +169,9 @@ def mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.mean_baseline(prepared(spark, tables_dir).features)
 
 
-def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """MAE, RMSE and R-squared on test rows for model and baseline."""
-    return _metrics(fitted(spark, tables_dir))
+    return _metrics(fit or fitted(spark, tables_dir))
 
 
 def _plain_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,29 +183,22 @@ def time_series_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return md.time_series_folds(_plain_features(spark, tables_dir))
 
 
-_CV: dict[tuple, DataFrame] = {}
-
-
 def cross_validated_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold: a fresh model (all trees) fitted on earlier rows and its test MAE."""
-    key = _fit_key(spark, tables_dir, md.TreeSettings())
-    if key not in _CV:
-        _CV[key] = md.cross_validated_mae(_plain_features(spark, tables_dir)).checkpoint()
-    return _CV[key]
+    return md.cross_validated_mae(_plain_features(spark, tables_dir))
 
 
-def fullset_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fullset_errors(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """MAE, RMSE and bias over training and test rows together."""
-    return md.fullset_errors(fitted(spark, tables_dir).scored)
+    return md.fullset_errors((fit or fitted(spark, tables_dir)).scored)
 
 
-def _metric_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = fitted(spark, tables_dir)
+def _metric_row(f: Fitted) -> DataFrame:
     m = _metrics(f)
     wide = m.groupBy().pivot("model", ["model", "baseline"]).agg(
         F.first("mae").alias("mae"), F.first("rmse").alias("rmse"), F.first("r2").alias("r2")
     )
-    cv = cross_validated_mae(spark, tables_dir).agg(
+    cv = md.cross_validated_mae(f.features.drop("split")).agg(
         F.avg("mae").alias("cv_mae_mean"), F.stddev_pop("mae").alias("cv_mae_std")
     )
     full = md.fullset_errors(f.scored).select(
@@ -248,10 +211,10 @@ def _metric_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def model_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fit: Fitted | None = None) -> DataFrame:
     """The eleven published model numbers in one row; writes the metrics table."""
     out_dir = out_dir or run_dir(spark, "metrics")
-    overwrite_parquet(_metric_row(spark, tables_dir), f"{out_dir}/metrics", single_file=True)
+    overwrite_parquet(_metric_row(fit or fitted(spark, tables_dir)), f"{out_dir}/metrics", single_file=True)
     return read_parquet(spark, f"{out_dir}/metrics")
 
 
@@ -272,12 +235,14 @@ def load_artifacts(spark: SparkSession, out_dir: str) -> tuple[PipelineModel, fe
     return PipelineModel.read().session(spark).load(f"{out_dir}/model"), state
 
 
-def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fit: Fitted | None = None) -> DataFrame:
     """Save the model with its state, load it back and score every feature row with both."""
     out_dir = out_dir or run_dir(spark, "model")
-    f = fitted(spark, tables_dir)
+    f = fit or fitted(spark, tables_dir)
     save_artifacts(f, out_dir)
-    model, _ = load_artifacts(spark.newSession(), out_dir)
+    model, state = load_artifacts(spark.newSession(), out_dir)
+    if state.to_json() != f.state.to_json():
+        raise ValueError("the feature state changed when it was saved and loaded")
     rows = f.features.withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
     before = md.predict(f.model, rows, keep=("row_id",)).select("row_id", "datetime", "predicted")
     after = md.predict(model, rows, keep=("row_id",)).select("row_id", F.col("predicted").alias("reloaded"))
@@ -288,57 +253,57 @@ def _test_forecasts(f: Fitted) -> DataFrame:
     return f.scored.where(F.col("split") == "test").select("datetime", "predicted")
 
 
-def _station_forecasts(f: Fitted) -> tuple[DataFrame, DataFrame]:
-    shares = shares_from(f.station_hourly, f.whitelist).checkpoint()
+def _station_forecasts(f: Fitted, spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    shares = _shares(spark, tables_dir).checkpoint()
     forecasts = al.allocate(_test_forecasts(f), shares, value="predicted").select(
         "start_station_id", "station_name", "datetime", "station_pred"
     )
     return forecasts, shares
 
 
-def train_and_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fit: Fitted | None = None) -> DataFrame:
     """Whole model job: train, evaluate, save artifacts and return station forecasts of the test hours."""
     out_dir = out_dir or run_dir(spark, "forecast")
-    f = fitted(spark, tables_dir)
-    overwrite_parquet(_metric_row(spark, tables_dir), f"{out_dir}/metrics", single_file=True)
-    forecasts, shares = _station_forecasts(f)
+    f = fit or fitted(spark, tables_dir)
+    overwrite_parquet(_metric_row(f), f"{out_dir}/metrics", single_file=True)
+    forecasts, shares = _station_forecasts(f, spark, tables_dir)
     save_artifacts(f, out_dir, shares)
     return forecasts
 
 
-def station_forecast_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_forecast_errors(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Station forecasts of the test hours scored against each station's actual trips."""
-    f = fitted(spark, tables_dir)
-    forecasts, _ = _station_forecasts(f)
-    return al.station_forecast_errors(forecasts, f.station_hourly)
+    f = fit or fitted(spark, tables_dir)
+    forecasts, _ = _station_forecasts(f, spark, tables_dir)
+    return al.station_forecast_errors(forecasts, ingest.station_hourly_counts(spark, tables_dir))
 
 
-def weekly_predicted_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_predicted_share(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """For the sampled stations: mean share of each hour's station forecast, by weekday."""
-    f = fitted(spark, tables_dir)
-    forecasts, shares = _station_forecasts(f)
-    return al.weekly_predicted_share(forecasts, al.sample_stations(shares))
+    f = fit or fitted(spark, tables_dir)
+    shares = _shares(spark, tables_dir).checkpoint()
+    return al.weekly_predicted_share(_test_forecasts(f), shares, al.sample_stations(shares), value="predicted")
 
 
-def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Held-out hours with actual and predicted demand in time order."""
-    return dg.actual_vs_predicted(fitted(spark, tables_dir).scored)
+    return dg.actual_vs_predicted((fit or fitted(spark, tables_dir)).scored)
 
 
-def residual_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def residual_histogram(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Test residuals in fifty equal-width bins."""
-    scored = fitted(spark, tables_dir).scored
+    scored = (fit or fitted(spark, tables_dir)).scored
     return dg.residual_histogram(spark, scored.where(F.col("split") == "test"))
 
 
-def residual_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def residual_heatmap(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Mean test residual by weekday and hour."""
-    return dg.residual_heatmap(fitted(spark, tables_dir).scored)
+    return dg.residual_heatmap((fit or fitted(spark, tables_dir)).scored)
 
 
-def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_vs_baseline(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """MAE and RMSE of the model beside the mean baseline."""
-    return dg.model_vs_baseline(_metrics(fitted(spark, tables_dir)))
+    return dg.model_vs_baseline(_metrics(fit or fitted(spark, tables_dir)))
 
 
 def score_new_hours(
@@ -351,9 +316,8 @@ def score_new_hours(
     cut = F.lit(cutoff).cast("timestamp_ntz")
     before = inputs.series.where(F.col("datetime") < cut)
     after = inputs.series.where(F.col("datetime") >= cut)
-    cal_before = fe.holiday_calendar(fe.years_of(before.withColumn("date", F.to_date("datetime"))))
-    state = fe.fit_feature_state(before, inputs.weather, cal_before)
-    train = fe.feature_table(before, inputs.weather, cal_before, state)
+    state = fe.fit_feature_state(before, inputs.weather, inputs.calendar)
+    train = fe.feature_table(before, inputs.weather, inputs.calendar, state)
     model = md.fit(train, settings)
     state.imputation = md.imputation_values(model)
     model.write().overwrite().save(f"{out_dir}/model")
@@ -362,19 +326,18 @@ def score_new_hours(
     )
 
     loaded, saved_state = load_artifacts(spark.newSession(), out_dir)
-    cal_after = fe.holiday_calendar(fe.years_of(after.withColumn("date", F.to_date("datetime"))))
-    scoring = fe.feature_table(after, inputs.weather, cal_after, saved_state)
+    scoring = fe.feature_table(after, inputs.weather, inputs.calendar, saved_state)
     scored = loaded.transform(md.model_input(scoring))
     return scored.select(
         "datetime", "day_index", "trend", F.col("label").alias("actual"), "predicted"
     )
 
 
-def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Relative importance of each of the 20 inputs in the trained trees."""
-    return md.feature_importance(fitted(spark, tables_dir).model)
+    return md.feature_importance((fit or fitted(spark, tables_dir)).model)
 
 
-def forecast_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_calibration(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """Mean actual versus mean predicted demand per prediction decile of the test hours."""
-    return dg.forecast_calibration(fitted(spark, tables_dir).scored)
+    return dg.forecast_calibration((fit or fitted(spark, tables_dir)).scored)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def db(folder):
     return duck(folder)
 
 
+@pytest.fixture(scope="module")
+def fit(spark, folder):
+    return forecast.fitted(spark, folder)
+
+
 def test_approx_daily_active_stations_within_error(spark, folder):
     clean = ingest.parse_trip_times(spark, folder).where(F.col("start_station_id").isNotNull())
     exact = {r[0]: r[1] for r in clean.groupBy("date").agg(F.count_distinct("start_station_id")).collect()}
@@ -48,52 +54,52 @@ def test_approx_quantiles_rank_within_tolerance(spark, folder):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (row["year"], col)
 
 
-def test_model_queries(spark, folder, db):
+def test_model_queries(spark, folder, db, fit):
     assert_same_rows(forecast.holdout_split(spark, folder), db, forecast_sql.HOLDOUT_SPLIT_SQL)
     assert_same_rows(forecast.mean_baseline(spark, folder), db, forecast_sql.MEAN_BASELINE_SQL)
-    trained = forecast.train_demand_model(spark, folder).first()
+    trained = forecast.train_demand_model(spark, folder, fit=fit).first()
     assert trained["trees"] == 100 and trained["test_mae"] < trained["baseline_mae"]
     n = features.build_feature_table(spark, folder).count()
     assert trained["n_test"] == math.ceil(0.2 * n) and trained["n_train"] + trained["n_test"] == n
 
-    scored = forecast.predict_demand(spark, folder)
+    scored = forecast.predict_demand(spark, folder, fit=fit)
     assert scored.count() == n and scored.where(F.col("predicted").isNull()).count() == 0
-    curve = forecast.validation_curve(spark, folder).collect()
+    curve = forecast.validation_curve(spark, folder, fit=fit).collect()
     assert len(curve) == 100 and sum(r["best"] for r in curve) == 1
     best = min(curve, key=lambda r: (r["test_rmse"], r["trees"]))
     assert best["best"]
 
-    metrics = {r["model"]: r for r in forecast.regression_metrics(spark, folder).collect()}
+    metrics = {r["model"]: r for r in forecast.regression_metrics(spark, folder, fit=fit).collect()}
     test = scored.where(F.col("split") == "test").collect()
     mae = sum(abs(r["actual"] - r["predicted"]) for r in test) / len(test)
     assert metrics["model"]["mae"] == pytest.approx(mae)
-    row = forecast.model_metrics(spark, folder).first()
+    row = forecast.model_metrics(spark, folder, fit=fit).first()
     assert row["test_mae"] == pytest.approx(mae) and row["baseline_mae"] == pytest.approx(metrics["baseline"]["mae"])
     cv = forecast.cross_validated_mae(spark, folder).collect()
     assert [r["test_rows"] for r in cv] == [672] * 5 and all(r["mae"] >= 0 for r in cv)
     assert row["cv_mae_mean"] == pytest.approx(sum(r["mae"] for r in cv) / 5)
 
-    hist = forecast.residual_histogram(spark, folder).collect()
+    hist = forecast.residual_histogram(spark, folder, fit=fit).collect()
     assert len(hist) == 50 and sum(r["rows"] for r in hist) == len(test)
-    heat = forecast.residual_heatmap(spark, folder).collect()
+    heat = forecast.residual_heatmap(spark, folder, fit=fit).collect()
     assert sum(r["hours"] for r in heat) == len(test)
-    rt = forecast.model_roundtrip(spark, folder)
+    rt = forecast.model_roundtrip(spark, folder, fit=fit)
     assert rt.count() == n and rt.where(F.col("predicted") != F.col("reloaded")).count() == 0
 
 
-def test_station_forecasts(spark, folder):
-    out = forecast.train_and_forecast(spark, folder)
+def test_station_forecasts(spark, folder, fit):
+    out = forecast.train_and_forecast(spark, folder, fit=fit)
     per_hour = out.groupBy("datetime").agg(F.sum("station_pred").alias("p"))
-    scored = forecast.predict_demand(spark, folder).where(F.col("split") == "test").select("datetime", "predicted")
+    scored = forecast.predict_demand(spark, folder, fit=fit).where(F.col("split") == "test").select("datetime", "predicted")
     # A duplicated weather hour gives two test rows (and two forecasts) for one datetime.
     wanted = scored.groupBy("datetime").agg(F.sum("predicted").alias("predicted"))
     joined = per_hour.join(wanted, "datetime").collect()
     assert len(joined) == wanted.count()
     assert all(r["p"] == pytest.approx(r["predicted"]) or r["p"] == 0 for r in joined)
-    errors = forecast.station_forecast_errors(spark, folder)
+    errors = forecast.station_forecast_errors(spark, folder, fit=fit)
     n_test = scored.count()
     assert {r["hours"] for r in errors.collect()} == {n_test}
-    weekly = forecast.weekly_predicted_share(spark, folder).collect()
+    weekly = forecast.weekly_predicted_share(spark, folder, fit=fit).collect()
     assert {r["station_name"] for r in weekly} == {r["station_name"] for r in forecast.sample_stations(spark, folder).collect()}
 
 
@@ -108,3 +114,29 @@ def test_score_new_hours_uses_saved_state(spark, folder, tmp_path):
     for r in rows:
         assert r["day_index"] == math.floor((r["datetime"] - origin).total_seconds() / 3600 / 24)
         assert r["trend"] == pytest.approx(math.exp(state.intercept + state.slope * r["day_index"]))
+
+
+def test_remaining_model_reports(spark, folder, fit):
+    folds = forecast.time_series_folds(spark, folder)
+    assert folds.count() > 0
+    importance = forecast.feature_importance(spark, folder, fit=fit).collect()
+    assert len(importance) == 20
+    rows = forecast.actual_vs_predicted(spark, folder, fit=fit).collect()
+    assert len(rows) == fit.scored.where("split = 'test'").count()
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+    assert forecast.model_vs_baseline(spark, folder, fit=fit).count() > 0
+    assert features.feature_preview(spark, folder).count() == 5
+
+
+def test_jobs_see_trips_added_between_two_calls(spark, folder, tmp_path):
+    """The current layout is empty in the first call and full in the second."""
+    import shutil
+
+    tables = tmp_path / "tables"
+    shutil.copytree(folder, tables)
+    current = spark.read.parquet(f"{folder}/rides_current.parquet")
+    os.rename(tables / "rides_current.parquet", tmp_path / "aside.parquet")
+    current.limit(0).write.parquet(str(tables / "rides_current.parquet"))
+    before = forecast.holdout_split(spark, str(tables)).count()
+    current.write.mode("append").parquet(str(tables / "rides_current.parquet"))
+    assert forecast.holdout_split(spark, str(tables)).count() > before
