@@ -75,7 +75,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
     """Groups documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, directly or over others.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored. Null
-    text counts as empty. Equal texts are always in one group, empty ones too.
+    text counts as empty. Equal texts are always in one group, and so are all texts without words.
     Rows that repeat a doc_id count as one document; rows without a doc_id stay
     alone. Returns one row per row of ``docs``: doc_id, class_id (the smallest id
     of the group) and kept (whether this row stands for its group).
@@ -99,7 +99,7 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
         return spark.read.parquet(f"{folder}/{name}")
 
     sketches = stored(
-        texts.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(
+        texts.withColumn("digest", F.unhex(F.md5(F.when(F.col("text").rlike(r"[^\x00-\x20]"), F.col("text")).otherwise("")))).mapInArrow(
             sketch, "doc_id long, digest binary, size long, keys array<long>"
         ),
         "sketches",
