@@ -9,12 +9,13 @@ shingle. Two documents agree in a register with the probability Jaccard
 similarity of their weights.
 
 Registers are banded to find candidates, and every candidate is verified on the
-texts. Members of a bucket are first compared with its most central member
-alone. In buckets that this leaves in several groups, all members of different
-groups are then compared if the bucket is small, and else every member with a
-few members outside the main group. So a large group of copies costs a few
-comparisons per copy; in exchange, two groups that share large buckets only can
-stay apart if none of the members compared links them.
+texts. All members of a bucket are compared with its most central member, the
+hub. That leaves the pairs whose members are not linked over hubs. Few of them
+can be similar, and these share a shingle early on in a common order: if all
+shingles are sorted by whether the hub has them, those it lacks first, two sets
+of the wanted similarity have one in common among the first fifth or so of each.
+Only pairs that do are compared, so a large group of copies costs a few
+comparisons per copy, and no similar pair of a bucket is passed over.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
-from demandcast.llm.shingles import MULTIPLIER, jaccard, mix, shingles
+from demandcast.llm.shingles import MULTIPLIER, against_hub, jaccard, mix, shingles
 from demandcast.llm.tokens import by_bytes
 from demandcast.session import run_dir
 from demandcast.sources.tables import read_table
@@ -35,10 +36,6 @@ from demandcast.sources.tables import read_table
 BANDS = 24
 ROWS = 6
 BATCH_BYTES = 2 << 20
-#: Buckets of up to so many members are compared in full.
-SMALL_BUCKET = 64
-#: In larger ones every member is compared with so many members outside the main group.
-HUBS = 4
 
 
 def signatures(text: np.ndarray, code: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -70,8 +67,7 @@ def band_keys(texts: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np.nd
     return key.view(np.int64), np.bincount(text, minlength=len(texts))
 
 
-def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS,
-                     small_bucket: int = SMALL_BUCKET) -> DataFrame:
+def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, directly or over others.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored. Null
@@ -112,17 +108,21 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
         "members",
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) whose texts are similar enough."""
+    def with_texts(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        side = lambda n: texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}"))
+        return pairs.join(side(b), b).join(side(a), a).select(a, b, f"text_{a}", f"text_{b}")
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in by_bytes(batches, "text_a", BATCH_BYTES):
-                close = jaccard(batch.column("text_a"), batch.column("text_b")) >= similarity
-                yield batch.select(["a", "b"]).filter(pa.array(close))
+    def meet_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text_doc", BATCH_BYTES):
+            alike, early = against_hub(batch.column("text_doc"), batch.column("text_hub"), similarity)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("hub"), pa.array(alike >= similarity), early], names=["doc", "hub", "close", "early"]
+            )
 
-        side = lambda n: texts.select(F.col("doc_id").alias(n), F.col("text").alias(f"text_{n}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b")
-        return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text_a", BATCH_BYTES):
+            close = jaccard(batch.column("text_a"), batch.column("text_b")) >= similarity
+            yield batch.select(["a", "b"]).filter(pa.array(close))
 
     # A text that others were copied from meets them in most bands, so it has the fullest buckets.
     full = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
@@ -131,31 +131,31 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
     ranked = stored(shared.join(central, "doc_id"), "ranked")
     rank = F.struct("central", (-F.col("doc_id")).alias("before"))
     hubs = ranked.groupBy("band", "key").agg((-F.max(rank)["before"]).alias("hub"))
-    pair = lambda a, b: (F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    first = stored(ranked.join(hubs, ["band", "key"]).where("doc_id <> hub").select(*pair("doc_id", "hub")).distinct(), "to_hubs")
-    groups = stored(connected_components(verified(first)), "groups")
-
-    grouped = stored(
-        ranked.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id")), "grouped"
+    to_hubs = stored(ranked.join(hubs, ["band", "key"]).where("doc_id <> hub").select(F.col("doc_id").alias("doc"), "size", "hub").distinct(), "to_hubs")
+    met = stored(
+        with_texts(to_hubs, "doc", "hub").mapInArrow(meet_hub, "doc long, hub long, close boolean, early array<long>"), "met"
     )
-    top = F.struct("central", (-F.col("doc_id")).alias("before"), "group")
-    mixed = grouped.groupBy("band", "key").agg(
-        F.min("group").alias("low"), F.max("group").alias("high"), F.max(top)["group"].alias("main")
-    ).where("low < high").select("band", "key", "main")
-    open_ = stored(grouped.join(mixed, ["band", "key"]).select("band", "key", "doc_id", "size", "group", "n", "main"), "open")
-    draw = F.struct(F.xxhash64("doc_id", "band"), "doc_id", "size", "group")
-    slot = F.when(F.col("n") <= small_bucket, F.col("doc_id")).otherwise(F.pmod(F.hash("doc_id"), F.lit(HUBS)))
-    others = (
-        open_.where((F.col("n") <= small_bucket) | (F.col("group") != F.col("main")))
-        .groupBy("band", "key", slot.alias("slot")).agg(F.min(draw).alias("other")).drop("slot")
+    links = met.where("close").select(F.col("doc").alias("a"), F.col("hub").alias("b"))
+    groups = stored(connected_components(links), "groups")
+
+    group_of = lambda n: groups.select(F.col("node").alias(n), F.col("component").alias(f"{n}_group"))
+    placed = stored(
+        met.join(to_hubs, ["doc", "hub"]).join(group_of("doc"), "doc", "left").join(group_of("hub"), "hub", "left")
+        .select("doc", "hub", "size", "early", F.coalesce("doc_group", "doc").alias("group"), F.coalesce("hub_group", "hub").alias("main")),
+        "placed",
     )
-    alike = F.least("size", "other.size") >= similarity * F.greatest("size", "other.size")
-    across = (
-        open_.join(others, ["band", "key"])
-        .where((F.col("group") != F.col("other.group")) & alike & ((F.col("n") > small_bucket) | (F.col("doc_id") < F.col("other.doc_id"))))
-        .select(*pair("doc_id", "other.doc_id")).distinct()
+    early = placed.select("hub", "doc", "size", "group", "main", F.posexplode("early").alias("place", "shingle"))
+    apart = early.where("group <> main").select("hub", "shingle", F.struct("doc", "size", "group", "place").alias("other"))
+    # Two sets need this many shingles in common, so they share one before the last ``needed`` of each.
+    needed = F.ceil((F.col("size") + F.col("other.size")) * (similarity / (1 + similarity)) - 1e-9)
+    alike = (F.col("place") <= F.col("size") - needed) & (F.col("other.place") <= F.col("other.size") - needed)
+    once = (F.col("group") == F.col("main")) | (F.col("doc") < F.col("other.doc"))
+    across = stored(
+        early.join(apart, ["hub", "shingle"]).where((F.col("group") != F.col("other.group")) & alike & once)
+        .select(F.greatest("doc", "other.doc").alias("a"), F.least("doc", "other.doc").alias("b")).distinct(),
+        "across",
     )
-    more = stored(verified(across.join(first, ["a", "b"], "left_anti")), "more_links")
+    more = stored(with_texts(across, "a", "b").mapInArrow(compare, "a long, b long"), "more_links")
     bridged = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     final = stored(connected_components(bridged), "classes")
 

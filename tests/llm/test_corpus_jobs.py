@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from demandcast.llm import (
     decontamination, exactdedup, languageid, licenses, linededup, neardup, packing, pseudonyms, tokens, toolcalls,
 )
 from demandcast.llm.components import connected_components
+from demandcast.llm.shingles import against_hub, jaccard
 
 SCHEMA = "doc_id long, text string, lang string, row string, digest int, found int"
 WORDS = "alpha beta gamma delta omega river stone cloud tree lamp chair window paper silver copper".split()
@@ -117,12 +119,34 @@ def test_near_copies_equal_brute_force(spark):
         edited.append(" ".join(w))
     texts = [*(t for t in ODD if t is None or "\n" not in t and "\x1c" not in t and " " not in t), *base, *edited]
     docs = frame(spark, texts)
-    for small in (neardup.SMALL_BUCKET, 1):
-        found = {r["doc_id"]: r["class_id"] for r in neardup.find_near_copies(docs, small_bucket=small).collect()}
-        assert found == brute_classes(texts)
+    found = {r["doc_id"]: r["class_id"] for r in neardup.find_near_copies(docs).collect()}
+    assert found == brute_classes(texts)
     assert neardup.find_near_copies(frame(spark, [])).count() == 0
 
 
+def test_links_beside_the_most_central_copy_are_found(spark):
+    """Copies drift from one text until some are only similar to other copies, not to the text itself."""
+    start, texts = words(500, 150).split(), []
+    for k in range(120):
+        w = list(start)
+        for place in random.Random(k // 2).sample(range(150), k % 9):
+            w[place] = f"new{k // 2}"
+        texts.append(" ".join(w))
+    found = {r["doc_id"]: r["class_id"] for r in neardup.find_near_copies(frame(spark, texts)).collect()}
+    assert found == brute_classes(texts) and len(set(found.values())) > 5
+
+
+def test_early_shingles_meet_for_every_similar_pair():
+    texts = [" ".join(["same"] * (k % 3) + words(k // 6, 60).split()[k % 6 :] + [f"own{k}"] * (k % 4)) for k in range(60)]
+    hub = [texts[0]] * len(texts)
+    alike, early = against_hub(pa.array(texts), pa.array(hub), 0.8)
+    assert np.allclose(alike, jaccard(pa.array(texts), pa.array(hub)))
+    pairs = list(itertools.combinations(range(len(texts)), 2))
+    close = jaccard(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs])) >= 0.8
+    held = [set(x) for x in early.to_pylist()]
+    assert close.sum() > 50 and all(held[a] & held[b] for (a, b), c in zip(pairs, close) if c)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 90L, 80L"))
     got = {r[0]: r[1] for r in connected_components(links).collect()}
