@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,25 +30,19 @@ BUCKET_BYTES = 64 << 20
 HASH_BITS = 60
 
 
-def bucket_starts(cells: dict[int, int], depth: int, most: int) -> list[int]:
-    """The first cell of each bucket, in order.
+def bucket_directory(loads: DataFrame, depth: int, most: int) -> DataFrame:
+    """The bucket of each cell, named by the bucket's first cell.
 
-    ``cells`` has the load of the cells that the first ``depth`` hash bits name.
-    Starting from one bucket, each bucket with a load over ``most`` is split by
-    its next bit, as long as it spans more than one cell.
+    ``loads`` has cell (the first ``depth`` hash bits) and load. Starting from
+    one bucket, each bucket with a load over ``most`` is split by its next bit,
+    so a cell lies in the bucket of its shortest prefix that is not overfull.
     """
-    load = np.zeros((1 << depth) + 1, np.int64)
-    for cell, size in cells.items():
-        load[cell + 1] = size
-    load = np.cumsum(load)
-    done, to_check = [], [(0, 1 << depth)]
-    while to_check:
-        first, span = to_check.pop()
-        if span > 1 and load[first + span] - load[first] > most:
-            to_check += [(first + span // 2, span // 2), (first, span // 2)]
-        else:
-            done.append(first)
-    return done
+    prefixes = loads.select("cell", "load", F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("bits")).withColumn(
+        "bucket", F.expr(f"shiftleft(shiftright(cell, {depth} - bits), {depth} - bits)")
+    )
+    whole = prefixes.groupBy("bits", "bucket").agg(F.sum("load").alias("total")).where((F.col("total") <= most) | (F.col("bits") == depth))
+    shortest = prefixes.join(whole, ["bits", "bucket"]).groupBy("cell").agg(F.min(F.struct("bits", "bucket")).alias("first"))
+    return shortest.select("cell", "first.bucket")
 
 
 def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +139,12 @@ def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bi
     size = F.octet_length("body") + 64
     total = entries.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     depth = min(hash_bits, max(1, (4 * total // bucket_bytes).bit_length()))
-    cell = F.shiftright("hash", hash_bits - depth)
-    cells = {r[0]: r[1] for r in entries.groupBy(cell.alias("cell")).agg(F.sum(size)).collect()}
-    starts = bucket_starts(cells, depth, bucket_bytes)
-    owned = (
-        entries.repartitionByRange(max(1, len(starts)), cell)
-        .sortWithinPartitions("hash")
-    )
+    placed = entries.withColumn("cell", F.shiftright("hash", hash_bits - depth))
+    loads = placed.groupBy("cell").agg(F.sum(size).alias("load"))
+    bucket_directory(loads, depth, bucket_bytes).write.parquet(f"{index}/directory")
+    directory = spark.read.parquet(f"{index}/directory")
+    buckets = directory.agg(F.count_distinct("bucket")).first()[0]
+    owned = placed.join(directory, "cell").repartitionByRange(max(1, buckets), "bucket").sortWithinPartitions("hash").drop("cell", "bucket")
     owned.mapInArrow(chain_texts, "digest binary, keep_id long, group_size long").write.parquet(f"{index}/texts")
 
     texts = spark.read.parquet(f"{index}/texts")

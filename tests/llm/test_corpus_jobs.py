@@ -92,8 +92,10 @@ def test_exact_copies(spark):
     assert exactdedup.find_exact_copies(frame(spark, [])).count() == 0
 
 
-def test_bucket_splits_where_it_is_full():
-    assert exactdedup.bucket_starts({0: 5, 1: 5, 2: 1, 7: 1}, 3, 6) == [0, 1, 2, 4]
+def test_bucket_splits_where_it_is_full(spark):
+    loads = spark.createDataFrame([(0, 5), (1, 5), (2, 1), (3, 1), (6, 1), (7, 9)], "cell long, load long")
+    directory = exactdedup.bucket_directory(loads, 3, 6)
+    assert {r.cell: r.bucket for r in directory.collect()} == {0: 0, 1: 1, 2: 2, 3: 2, 6: 6, 7: 7}
 
 
 def brute_classes(texts):
