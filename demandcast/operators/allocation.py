@@ -92,6 +92,26 @@ def station_forecast_errors(forecasts: DataFrame, station_hourly: DataFrame) ->
     )
 
 
+def station_error_by_size(errors: DataFrame, slot_trips: DataFrame) -> DataFrame:
+    """Station forecast errors by volume band; bands start at powers of ten.
+
+    ``errors`` is the result of :func:`station_forecast_errors`, ``slot_trips`` has
+    the trips of each station id by weekday and hour.
+    """
+    volume = slot_trips.groupBy("start_station_id").agg(F.sum("trips").alias("volume"))
+    band = F.rpad(F.lit("1"), F.length(F.col("volume").cast("string")), F.lit("0")).cast("long")
+    missed = F.sum(F.col("mae") * F.col("hours"))
+    return (
+        errors.join(volume, "start_station_id").groupBy(band.alias("band_from"))
+        .agg(
+            F.count(F.lit(1)).alias("stations"), F.sum("volume").cast("long").alias("volume"),
+            F.sum("actual_trips").cast("long").alias("actual_trips"), (missed / F.sum("hours")).alias("mae"),
+            F.try_divide(missed, F.sum("actual_trips")).alias("relative_error"),
+        )
+        .orderBy("band_from")
+    )
+
+
 def sample_stations(shares: DataFrame, k: int = 2, seed: int = 42) -> DataFrame:
     """k distinct station names in seeded hash order (reproducible, partitioning-independent)."""
     names = shares.select("station_name").distinct()

@@ -29,19 +29,31 @@ class FeatureInputs:
 
 
 def feature_inputs(spark: SparkSession, tables_dir: str, totals: DataFrame | None = None) -> FeatureInputs:
-    """Build the inputs once, from ``totals`` (date, hour, total) if given, else from the trips; the hourly series is checkpointed so state fitting and
-    the feature plan do not rescan the trips."""
-    ensure_checkpoint_dir(spark)
+    """Build the inputs once, from ``totals`` (date, hour, total) if given, else from the trips."""
     if totals is None:
         totals = ingest.hourly_totals(spark, tables_dir)
+    return inputs_from(spark, totals, w.flatten_payloads(weather_payloads(spark, tables_dir)))
+
+
+def inputs_from(spark: SparkSession, totals: DataFrame, raw_weather: DataFrame) -> FeatureInputs:
+    """Inputs from hourly totals and raw weather rows.
+
+    They are checkpointed so that fitting the state and the feature plan do not
+    compute them again.
+    """
+    ensure_checkpoint_dir(spark)
     series = fe.hourly_series(totals).withColumn("date", F.to_date("datetime")).checkpoint()
-    weather = w.normalize_weather(w.flatten_payloads(weather_payloads(spark, tables_dir))).checkpoint()
+    weather = w.normalize_weather(raw_weather).checkpoint()
     calendar = fe.holiday_calendar(fe.years_of(series)).checkpoint()
     return FeatureInputs(series.drop("date"), weather, calendar)
 
 
 def features_with_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, fe.FeatureState]:
-    inputs = feature_inputs(spark, tables_dir)
+    return features_of(feature_inputs(spark, tables_dir))
+
+
+def features_of(inputs: FeatureInputs) -> tuple[DataFrame, fe.FeatureState]:
+    """The feature table of some inputs, and the state fitted on them."""
     state = fe.fit_feature_state(inputs.series, inputs.weather, inputs.calendar)
     return fe.feature_table(inputs.series, inputs.weather, inputs.calendar, state), state
 
@@ -124,8 +136,22 @@ def log_linear_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole feature job: writes ``features`` and ``feature_state.json`` under ``out_dir``."""
-    out_dir = out_dir or run_dir(spark, "features")
-    features, state = features_with_state(spark, tables_dir)
+    return write_features(spark, feature_inputs(spark, tables_dir), out_dir or run_dir(spark, "features"))
+
+
+def features_from_saved_totals(spark: SparkSession, totals_path: str, weather_path: str, out_dir: str | None = None) -> DataFrame:
+    """The feature job started from the tables that the ingest and weather jobs have saved, without the trips.
+
+    The totals table has date, hour and total (or hourly_count), the weather table
+    time, temperature_2m (or temperature__) and precipitation.
+    """
+    inputs = inputs_from(spark, read_parquet(spark, totals_path), read_parquet(spark, weather_path))
+    return write_features(spark, inputs, out_dir or run_dir(spark, "features"))
+
+
+def write_features(spark: SparkSession, inputs: FeatureInputs, out_dir: str) -> DataFrame:
+    """Write the feature table and its fitted state (overwriting), and read the table back."""
+    features, state = features_of(inputs)
     overwrite_parquet(features, f"{out_dir}/features")
     spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1).write.mode("overwrite").text(
         f"{out_dir}/feature_state"

@@ -278,6 +278,11 @@ def station_forecast_errors(spark: SparkSession, tables_dir: str, fit: Fitted |
     return al.station_forecast_errors(forecasts, ingest.station_hourly_counts(spark, tables_dir))
 
 
+def station_error_by_size(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
+    """Station forecast error by station volume, to see where splitting the system forecast errs most."""
+    return al.station_error_by_size(station_forecast_errors(spark, tables_dir, fit), ingest.weekday_hour_pivot(spark, tables_dir))
+
+
 def weekly_predicted_share(spark: SparkSession, tables_dir: str, fit: Fitted | None = None) -> DataFrame:
     """For the sampled stations: mean share of each hour's station forecast, by weekday."""
     f = fit or fitted(spark, tables_dir)

@@ -20,7 +20,7 @@ from demandcast.operators.ordering import ordered_positions
 from demandcast.session import run_dir
 from demandcast.sources.storage import overwrite_parquet, read_parquet
 from demandcast.sources.tables import ride_files
-from demandcast.sources.trips import header_ok, landed_trips
+from demandcast.sources.trips import header_ok, landed_trips, scan_trip_csv
 
 log = logging.getLogger(__name__)
 
@@ -126,21 +126,23 @@ def run_report(audit: DataFrame, whitelist: DataFrame, station_hourly: DataFrame
     )
 
 
-def audited_stage(spark: SparkSession, tables_dir: str, out_dir: str, file_prefix: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def audited_stage(
+    spark: SparkSession, trips: DataFrame, listing: DataFrame, out_dir: str, file_prefix: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Reads the trips once and writes their per-file counts, the audit, the station hours and the run report.
 
-    Returns the audit, the whitelist and the station hours, as written.
+    ``listing`` has path and header_ok. Returns the audit, the whitelist and the station hours, as written.
     """
 
     def written(df: DataFrame, name: str, **kw) -> DataFrame:
         return read_parquet(spark, overwrite_parquet(df, f"{out_dir}/{name}", **kw))
 
-    stage = written(tr.file_station_hours(harmonize_trip_schemas(spark, tables_dir)), "_stage/file_station_hours")
+    stage = written(tr.file_station_hours(trips), "_stage/file_station_hours")
     file_counts = stage.groupBy("source_file").agg(
         F.sum("n").cast("long").alias("rows"),
         F.sum(F.when(F.col("date").isNotNull(), F.col("n")).otherwise(0)).cast("long").alias("parsed_rows"),
     )
-    audit = written(tr.ingest_audit(listed_files(spark, tables_dir), file_counts), "ingest_audit", single_file=True)
+    audit = written(tr.ingest_audit(listing, file_counts), "ingest_audit", single_file=True)
     station_hourly = written(tr.station_hourly_from_file_counts(stage), "_stage/station_hours")
     whitelist = written(tr.active_stations(stage, file_prefix), "_stage/whitelist")
     report = written(run_report(audit, whitelist, station_hourly), "ingest_summary", single_file=True)
@@ -156,7 +158,8 @@ def ingest_audit(
     Also writes ``ingest_summary`` under ``out_dir``: files found and processed, whitelist
     size, and station-hour rows before and after the whitelist.
     """
-    return audited_stage(spark, tables_dir, out_dir or run_dir(spark, "audit"), file_prefix)[0]
+    trips, listing = harmonize_trip_schemas(spark, tables_dir), listed_files(spark, tables_dir)
+    return audited_stage(spark, trips, listing, out_dir or run_dir(spark, "audit"), file_prefix)[0]
 
 
 def ingest_trip_history(
@@ -169,10 +172,27 @@ def ingest_trip_history(
     hourly totals as written. Layouts without a logical column are skipped.
     """
     out_dir = out_dir or run_dir(spark, "ingest")
-    _, whitelist, station_hourly = audited_stage(spark, tables_dir, out_dir, file_prefix)
+    publish(spark, harmonize_trip_schemas(spark, tables_dir), listed_files(spark, tables_dir), out_dir, file_prefix)
+    return read_parquet(spark, f"{out_dir}/hourly_totals")
+
+
+def ingest_csv_folder(spark: SparkSession, root: str, out_dir: str | None = None, file_prefix: str = ACTIVE_FILE_PREFIX) -> DataFrame:
+    """Whole ingest of every ``.csv`` file under ``root``, each read by its own header.
+
+    Writes the same tables as :func:`ingest_trip_history` and returns the station
+    hours behind them. Files with an unusable header are reported in the audit.
+    """
+    scan, files = scan_trip_csv(spark, root)
+    listing = files.select("path", header_ok(F.col("header")).alias("header_ok"))
+    return publish(spark, scan.trips, listing, out_dir or run_dir(spark, "ingest"), file_prefix)
+
+
+def publish(spark: SparkSession, trips: DataFrame, listing: DataFrame, out_dir: str, file_prefix: str) -> DataFrame:
+    """Write all tables of an ingest (overwriting) and return its station hours."""
+    _, whitelist, station_hourly = audited_stage(spark, trips, listing, out_dir, file_prefix)
     overwrite_parquet(tr.system_hourly_totals(station_hourly).orderBy("date", "hour"), f"{out_dir}/hourly_totals")
     overwrite_parquet(profile_of(st.active_station_hours(station_hourly, whitelist)), f"{out_dir}/station_profile")
-    return read_parquet(spark, f"{out_dir}/hourly_totals")
+    return station_hourly
 
 
 def parquet_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,10 +5,14 @@ Each builds the hourly feature table and returns the table behind one chart.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.operators import reports as rp
 from demandcast.plans.features import features_with_state, hourly_series
+from demandcast.sources.storage import read_parquet
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +87,40 @@ def approx_hourly_demand_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def weather_demand_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of hourly demand with temperature and precipitation, per year."""
     return rp.weather_demand_correlation(_features(spark, tables_dir))
+
+
+def exploration_report(spark: SparkSession, features_path: str) -> DataFrame:
+    """All twelve summaries of one saved feature table, in long form.
+
+    Returns report, row_key (the row's key values joined by ``|``), measure (a
+    column's name) and value.
+    """
+    features = read_parquet(spark, features_path)
+    hexagon = ["lattice", "i", "j"]
+    summaries = {
+        "demand_by_weekday": (rp.demand_by_weekday(features), ["dow"]),
+        "demand_by_day_type": (rp.demand_by_day_type(features), ["day_type"]),
+        "demand_by_hour": (rp.demand_by_hour(features), ["hour"]),
+        "demand_hour_by_weekday": (rp.demand_hour_by_weekday(features), ["hour", "day"]),
+        "demand_hour_by_day_type": (rp.demand_hour_by_day_type(features), ["hour", "day_type"]),
+        "precipitation_hexbin": (rp.precipitation_hexbin(features), hexagon),
+        "temperature_hexbin": (rp.temperature_hexbin(features), hexagon),
+        "demand_by_holiday_type": (rp.demand_by_holiday_type(spark, features), ["holiday_type"]),
+        "daily_actual_vs_trend": (rp.daily_actual_vs_trend(features), ["date"]),
+        "demand_by_month": (rp.demand_by_month(spark, features), ["month"]),
+        "demand_by_year": (rp.demand_by_year(features), ["year"]),
+        "demand_by_work_rush": (rp.demand_by_work_rush(spark, features), ["work_rush"]),
+    }
+    return reduce(DataFrame.unionByName, (_long_form(name, rows, keys) for name, (rows, keys) in summaries.items()))
+
+
+MEASURES = ("trips", "mean_trips", "hours", "actual", "trend")
+
+
+def _long_form(report: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    measures = F.array(*(
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in MEASURES if c in rows.columns
+    ))
+    return rows.select(
+        F.lit(report).alias("report"), F.concat_ws("|", *(F.col(k).cast("string") for k in keys)).alias("row_key"), F.inline(measures)
+    )

@@ -93,3 +93,22 @@ SELECT year, CAST(count(*) AS BIGINT) AS hours,
        corr(CAST(hourly_count AS DOUBLE), precipitation) AS precipitation_corr
 FROM features GROUP BY year ORDER BY year
 """)
+
+_LONG_FORM = [
+    ("demand_by_weekday", DEMAND_BY_WEEKDAY_SQL, "dow", ["trips"]),
+    ("demand_by_day_type", DEMAND_BY_DAY_TYPE_SQL, "day_type", ["trips"]),
+    ("demand_by_hour", DEMAND_BY_HOUR_SQL, "hour", ["trips"]),
+    ("demand_hour_by_weekday", DEMAND_HOUR_BY_WEEKDAY_SQL, "hour, day", ["trips"]),
+    ("demand_hour_by_day_type", DEMAND_HOUR_BY_DAY_TYPE_SQL, "hour, day_type", ["trips"]),
+    ("precipitation_hexbin", PRECIPITATION_HEXBIN_SQL, "lattice, i, j", ["hours"]),
+    ("temperature_hexbin", TEMPERATURE_HEXBIN_SQL, "lattice, i, j", ["hours"]),
+    ("demand_by_holiday_type", DEMAND_BY_HOLIDAY_TYPE_SQL, "holiday_type", ["mean_trips"]),
+    ("daily_actual_vs_trend", DAILY_ACTUAL_VS_TREND_SQL, "date", ["actual", "trend"]),
+    ("demand_by_month", DEMAND_BY_MONTH_SQL, "month", ["trips"]),
+    ("demand_by_year", DEMAND_BY_YEAR_SQL, "year", ["trips"]),
+    ("demand_by_work_rush", DEMAND_BY_WORK_RUSH_SQL, "work_rush", ["mean_trips"]),
+]
+EXPLORATION_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, concat_ws('|', {keys}) AS row_key, '{measure}' AS measure, CAST({measure} AS DOUBLE) AS value FROM ({sql})"
+    for report, sql, keys, measures in _LONG_FORM for measure in measures
+)

@@ -29,6 +29,7 @@ from demandcast.schemas import (
     landed_column_name,
     string_schema,
 )
+from demandcast.session import run_dir
 from demandcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -120,6 +121,8 @@ def landed_trips(spark: SparkSession, tables_dir: str, tables: tuple[str, ...] =
 
 # --- raw CSV trees ---------------------------------------------------------
 
+#: How many unusable headers are reported by name.
+EXAMPLES = 20
 _FIRST_LINE = T.StructType([T.StructField("path", T.StringType()), T.StructField("header", T.StringType())])
 
 
@@ -170,32 +173,43 @@ def _csv_fields(header: str) -> list[str]:
     return [f[1:-1] if len(f) >= 2 and f.startswith('"') and f.endswith('"') else f for f in header.split(",")]
 
 
+def listed_path(uri: Column) -> Column:
+    """A file's path as folder listings write it, from its percent-encoded form."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def scan_trip_csv(spark: SparkSession, root: str) -> tuple[TripScan, DataFrame]:
     """Harmonized trips from a tree of CSV exports with changing headers.
 
     Files are grouped by their exact header and each group is read in one scan
     with a declared all-string schema, so fields never shift between layouts.
-    Returns the scan and the file listing (path, header) for auditing.
+    Fields may hold line breaks, so one task reads a file from start to end.
+    Returns the scan and the file listing (path, header) for auditing. Files with
+    an unusable header are all in the listing; the scan names ``EXAMPLES`` of
+    their headers at most, as every such file may have its own.
     """
-    files = list_trip_files(spark, root).cache()
-    headers = [r["header"] for r in files.select("header").distinct().collect()]
-    parts, rejected = [], []
-    for header in headers:
+    found = f"{run_dir(spark, 'trip_files')}/listing"
+    list_trip_files(spark, root).write.parquet(found)
+    files = spark.read.parquet(found)
+    unusable = files.where(~header_ok(F.col("header"))).select("header").distinct().limit(EXAMPLES).collect()
+    rejected = [tuple(_csv_fields(r["header"])) for r in unusable]
+    for fields in rejected:
+        log.warning("skipping files with header %r: a logical column is missing", fields)
+    parts = []
+    usable = files.where(header_ok(F.col("header")))
+    for header in [r["header"] for r in usable.select("header").distinct().collect()]:
         fields = _csv_fields(header)
-        if len(trip_columns(fields)) < len(LOGICAL_TRIP_COLUMNS):
-            log.warning("skipping files with header %r: a logical column is missing", header)
-            rejected.append(tuple(fields))
-            continue
-        paths = [r["path"] for r in files.where(F.col("header") == header).select("path").collect()]
+        paths = [r["path"] for r in usable.where(F.col("header") == header).select("path").collect()]
         raw = (
             spark.read.schema(string_schema(fields))
             .option("header", "true")
             .option("enforceSchema", "true")
             .option("mode", "PERMISSIVE")
             .option("escape", "\"")
+            .option("multiLine", "true")
             .csv(paths)
         )
-        parts.append(harmonize_layout(raw, str, F.col("_metadata.file_path")))
+        parts.append(harmonize_layout(raw, str, listed_path(F.col("_metadata.file_path"))))
     if not parts:
         return TripScan(spark.createDataFrame([], HARMONIZED_TRIPS), rejected), files
     trips = parts[0]

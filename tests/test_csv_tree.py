@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import allocation as al
 from demandcast.operators import stations as st
 from demandcast.operators import trips as tr
+from demandcast.plans import ingest
 from demandcast.sources.trips import header_ok, scan_trip_csv
 
 FILES = {
@@ -94,3 +95,20 @@ def test_whitelist_totals_profile_shares(spark, scanned):
     forecast = spark.createDataFrame([(dt.datetime(2025, 1, 27, 8), 100.0)], "datetime timestamp_ntz, forecast double")
     alloc = {r["start_station_id"]: r["station_pred"] for r in al.allocate(forecast, shares).collect()}
     assert alloc == {"72": 75.0, "79": 25.0}
+
+
+def test_folder_ingest_reads_odd_paths_and_fields(spark, tmp_path):
+    folder = tmp_path / "a b+c"
+    folder.mkdir()
+    # Made-up trips: a line break, a comma, a quote and outer spaces in station names.
+    (folder / "202501-rides (1).csv").write_text(
+        "started_at,start_station_name,start_station_id,start_lat,start_lng\n"
+        '2025-01-20 08:01:02," Alpha\nSt, ""A"" ",72,40.7,-74.0\n'
+    )
+    (folder / "202502.csv").write_text("ride_id\nr1\n")
+    out = str(tmp_path / "out")
+    hours = ingest.ingest_csv_folder(spark, str(tmp_path), out).collect()
+    assert [(r.start_station_name, r.hourly_count) for r in hours] == [(' Alpha\nSt, "A" ', 1)]
+    audit = {os.path.basename(r.path): (r.header_ok, r.processed) for r in spark.read.parquet(f"{out}/ingest_audit").collect()}
+    assert audit == {"202501-rides (1).csv": (True, True), "202502.csv": (False, False)}
+    assert spark.read.parquet(f"{out}/station_profile").count() == 1

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast.operators import allocation as al
 from demandcast.operators import features as fe
 from demandcast.plans import features, forecast, ingest, reports
 from demandcast.plans import forecast_sql
@@ -140,3 +141,13 @@ def test_jobs_see_trips_added_between_two_calls(spark, folder, tmp_path):
     before = forecast.holdout_split(spark, str(tables)).count()
     current.write.mode("append").parquet(str(tables / "rides_current.parquet"))
     assert forecast.holdout_split(spark, str(tables)).count() > before
+
+
+def test_errors_by_station_size(spark):
+    # Made-up stations: volumes 9 and 10 lie in different bands, 99 in the second one.
+    errors = spark.createDataFrame(
+        [("a", 2, 0, 1.0), ("b", 2, 4, 1.0), ("c", 2, 16, 4.0)], "start_station_id string, hours long, actual_trips long, mae double"
+    )
+    trips = spark.createDataFrame([("a", 9), ("b", 4), ("b", 6), ("c", 99)], "start_station_id string, trips long")
+    got = [tuple(r) for r in al.station_error_by_size(errors, trips).collect()]
+    assert got == [(1, 1, 9, 0, 1.0, None), (10, 2, 109, 20, 2.5, 0.5)]
