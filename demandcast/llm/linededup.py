@@ -1,8 +1,9 @@
-"""Repeated passages of three and more lines, removed from all but their first place.
+"""Repeated passages of three and more lines or sentences, removed from all but their first place.
 
-Every three consecutive lines of a document are hashed, windows that occur more
-than once are found over all documents, and the lines that later occurrences
-cover are removed. Windows overlap, so a longer passage goes as one piece.
+A line ends at a line break or behind a sentence. Every three consecutive lines
+of a document are hashed, windows that occur more than once are found over all
+documents, and the lines that later occurrences cover are removed. Windows
+overlap, so a longer passage goes as one piece.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from demandcast.sources.tables import read_table
 
 WINDOW = 3
+#: Behind a line break, or behind a sentence and its spaces; nothing is taken out of the text.
+LINE_END = r"(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?][\"')\]]?[ \t]{1,4})|(?<=[。！？])(?=\S)"
+SPACES = " \t\r\n"
 
 
 def window_hashes(lines: Column) -> Column:
@@ -30,28 +34,30 @@ def window_hashes(lines: Column) -> Column:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Removes every repeated passage of at least three lines but for its first occurrence.
+    """Removes every repeated passage of at least three lines or sentences but for its first occurrence.
 
     ``docs`` has ``doc_id``, ``text`` and any other columns, which are kept, as is
     their order; a clash of names is impossible. The first occurrence is the one
     with the smallest doc_id, then position. An occurrence that overlaps the first
     one stays, as do windows of blank lines and texts of fewer than three lines.
-    Null text stays null; a text of which all lines go becomes empty. Rows that
-    repeat a doc_id and text are one document and get the same text.
+    White space behind a line or sentence does not count. Null text stays null; a
+    text of which all lines go becomes empty. Rows that repeat a doc_id and text are
+    one document and get the same text.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"))
     windows = (
-        docs.where(F.instr("text", "\n") > 0)
-        .select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
+        docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"), F.split("text", LINE_END).alias("lines"))
+        .withColumn("lines", F.transform("lines", lambda line: F.rtrim(line, F.lit(SPACES))))
         .select("doc", "version", F.explode(window_hashes(F.col("lines"))).alias("w"))
         .where("w is not null")
         .select("doc", "version", "w.*")
     )
+    # Grouped by a struct and joined by its fields, so the join has a shuffle of its own and can split a very common window.
     repeated = (
-        windows.groupBy("h1", "h2")
+        windows.groupBy(F.struct("h1", "h2").alias("window"))
         .agg(F.count("*").alias("n"), F.min(F.struct("doc", "version", "pos")).alias("first"))
         .where("n > 1")
-        .drop("n")
+        .select("window.*", "first")
     )
     same_text = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("version") == F.col("first.version"))
     later = windows.join(repeated, ["h1", "h2"]).where(~(same_text & (F.col("pos") - F.col("first.pos") < WINDOW)))
@@ -62,11 +68,15 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         .withColumn("gone", F.flatten(F.transform("at", lambda p: F.sequence(p, p + WINDOW - 1))))
         .drop("at")
     )
-    lines = F.split("row.text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    )
+
+    def without_gone(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        rest = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "")
+        return F.when(F.array_contains("gone", F.size(lines) - 1), F.regexp_replace(rest, r"\s\z", "")).otherwise(rest)
+
+    # As the argument of a lambda, the lines are split once a text, not once a line.
+    cut = F.get(F.transform(F.array(F.split("row.text", LINE_END)), without_gone), F.lit(0))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(cut)
     joined = rows.join(covered, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.col("version") == F.col("in_version")), "left")
     return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 

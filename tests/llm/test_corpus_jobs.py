@@ -166,6 +166,14 @@ def test_repeated_passages(spark):
     assert linededup.drop_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_repeated_sentences_within_lines(spark):
+    # The texts are made up.
+    shared = 'It rained all day. "Stay in!" she said.  Nobody went out?'
+    texts = [f"{shared} The end.", f"Before it. {shared}", f"Two lines.\n{shared} Then 3.5 more.\n", shared, "It rained all day. Nobody went out?", "一。二。三。", "零。一。二。三。"]
+    got = linededup.drop_repeated_passages(frame(spark, texts)).sort("doc_id").collect()
+    assert [r["text"] for r in got] == [texts[0], "Before it.", "Two lines.\nThen 3.5 more.\n", "", texts[4], texts[5], "零。"]
+
+
 def test_edit_distance_and_leaks(spark):
     def distance(a, b):
         row = [0] * (len(b) + 1)  # a may start anywhere in b
