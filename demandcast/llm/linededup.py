@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 from demandcast.sources.tables import read_table
 
 WINDOW = 3
-#: Behind a line break, or behind a sentence and its spaces; nothing is taken out of the text.
-LINE_END = r"(?<=\n)|(?<=[ \t])(?=\S)(?<=[.!?][\"')\]]?[ \t]{1,4})|(?<=[。！？])(?=\S)"
-SPACES = " \t\r\n"
+SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+#: The last character of each line: whether it ended at a line break or not.
+BROKEN, UNBROKEN = "\x01", "\x02"
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text, which end at a line break or behind a sentence, each with its mark; needs no regular expression."""
+    marked = F.replace(text, F.lit("\n"), F.lit(f"{BROKEN}\n"))
+    for end in SENTENCE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(f"{end}{UNBROKEN}\n"))
+    return F.split(F.concat(marked, F.lit(UNBROKEN)), "\n")
+
+
+def join_lines(lines: Column) -> Column:
+    """Undoes ``split_lines``."""
+    marked = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
+    return F.replace(F.replace(marked, F.lit(f"{UNBROKEN}\n"), F.lit("")), F.lit(f"{BROKEN}\n"), F.lit("\n"))
 
 
 def window_hashes(lines: Column) -> Column:
@@ -40,14 +54,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     their order; a clash of names is impossible. The first occurrence is the one
     with the smallest doc_id, then position. An occurrence that overlaps the first
     one stays, as do windows of blank lines and texts of fewer than three lines.
-    White space behind a line or sentence does not count. Null text stays null; a
+    White space around a line or sentence does not count. Null text stays null; a
     text of which all lines go becomes empty. Rows that repeat a doc_id and text are
     one document and get the same text.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"))
     windows = (
-        docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"), F.split("text", LINE_END).alias("lines"))
-        .withColumn("lines", F.transform("lines", lambda line: F.rtrim(line, F.lit(SPACES))))
+        docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"), split_lines(F.col("text")).alias("lines"))
+        .withColumn("lines", F.transform("lines", lambda line: F.trim(line, F.lit(f" \t\r{BROKEN}{UNBROKEN}"))))
         .select("doc", "version", F.explode(window_hashes(F.col("lines"))).alias("w"))
         .where("w is not null")
         .select("doc", "version", "w.*")
@@ -71,11 +85,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def without_gone(lines: Column) -> Column:
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-        rest = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "")
+        rest = F.when(F.size(left) > 0, join_lines(F.transform(left, lambda i: F.get(lines, i)))).otherwise("")
         return F.when(F.array_contains("gone", F.size(lines) - 1), F.regexp_replace(rest, r"\s\z", "")).otherwise(rest)
 
     # As the argument of a lambda, the lines are split once a text, not once a line.
-    cut = F.get(F.transform(F.array(F.split("row.text", LINE_END)), without_gone), F.lit(0))
+    cut = F.get(F.transform(F.array(split_lines(F.col("row.text"))), without_gone), F.lit(0))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(cut)
     joined = rows.join(covered, F.col("doc").eqNullSafe(F.col("in_doc")) & (F.col("version") == F.col("in_version")), "left")
     return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
