@@ -15,8 +15,13 @@ from demandcast.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents with a recognisable language: those with text that has letters."""
+    """Keeps documents with a recognisable language: those with text that has letters.
+
+    Without labelled documents there is no model to name languages, but the same documents stay.
+    """
     model = languageid.fit_language_model(docs.where(~languageid.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rejected = languageid.identify_languages(docs, model).where(F.col("lang_pred") == languageid.UNKNOWN)
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 

@@ -18,3 +18,11 @@ def test_each_stage_keeps_the_columns_and_only_drops_rows(spark):
 def test_run_returns_packed_sequences(spark):
     packed = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert packed.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 1024
+
+
+def test_unlabelled_documents_stay(spark):
+    # The texts are made up.
+    texts = ["some words", None, "", "12 34", "слова"]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4]
