@@ -47,8 +47,12 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def formatted(call_id: str, name: str | None, arguments: str | None, schema: str | None, result: str | None) -> tuple[str, list[str]]:
-    """A call's canonical JSON, and what is wrong with it."""
+def formatted(
+    call_id: str, called: bool | None, name: str | None, arguments: str | None, schema: str | None, result: str | None
+) -> tuple[str, list[str]]:
+    """Canonical JSON of a call, or of a result that nothing ``called`` for, and what is wrong with it."""
+    if not called:
+        return canonical({"id": call_id, "name": None, "arguments": None, "result": result}), ["no call"]
     found = [] if result is not None else ["no result"]
     try:
         value = json.loads(arguments or "", parse_constant=lambda c: float("none"))
@@ -86,30 +90,35 @@ def call_order(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per call with its result, its place in the order, and its problems.
+    """One row per call with its result, its place in the order, and its problems; one per result without a call.
 
     ``calls``: conv_id, turn, call_id, name, arguments (JSON), after (call id or
     null). ``results``: conv_id, turn, call_id, content. ``tools``: name, parameters
     (a JSON schema). Other columns are ignored. Rows without conv_id or call_id are
     left out; of calls or results that repeat an id in one conversation, the first
     by turn, then content, counts. Returns conv_id, call_id, turn, position, problems
-    (empty if the call is sound) and json.
+    (empty if the call is sound) and json. A result whose id matches no call has its
+    own turn, no position and the problem "no call".
     """
     keys = ["conv_id", "call_id"]
     first = lambda df, *columns: (
         df.where("conv_id is not null and call_id is not null").groupBy(*keys)
         .agg(F.min(F.struct(*columns)).alias("first")).select(*keys, "first.*")
     )
-    ordered = call_order(first(calls, "turn", "name", "arguments", "after"))
-    answers = first(results, "turn", "content").select(*keys, F.col("content").alias("result"))
+    ordered = call_order(first(calls, "turn", "name", "arguments", "after")).withColumn("called", F.lit(True))
+    answers = first(results, "turn", "content").select(*keys, F.col("turn").alias("answered"), F.col("content").alias("result"))
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("schema"))
-    linked = ordered.join(answers, keys, "left").join(schemas, "name", "left")
     conv = calls.schema["conv_id"].dataType.simpleString()
     turn = calls.schema["turn"].dataType.simpleString()
+    linked = (
+        ordered.join(answers, keys, "full").join(schemas, "name", "left")
+        .withColumn("conv_id", F.col("conv_id").cast(conv))
+        .withColumn("turn", F.when(F.col("called"), F.col("turn")).otherwise(F.col("answered").cast(turn)))
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = zip(*(batch.column(c).to_pylist() for c in ("call_id", "name", "arguments", "schema", "result")))
+            text = zip(*(batch.column(c).to_pylist() for c in ("call_id", "called", "name", "arguments", "schema", "result")))
             done = [formatted(*x) for x in text]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("conv_id", "call_id", "turn", "position")),

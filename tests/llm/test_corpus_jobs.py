@@ -254,3 +254,16 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert got[1, "c"]["json"] == '{"arguments":{"x":1,"y":2},"id":"c","name":"add","result":"3"}' and got[1, "c"]["problems"] == []
     assert got[1, "b"]["problems"] == ["no result", "arguments.y: missing", "arguments.x: not integer"]
     assert got[2, "a"]["problems"] == []
+
+
+def test_results_without_a_call_are_reported(spark):
+    # The calls and results are made up.
+    calls = spark.createDataFrame([(1, 1, "a", "add", "{}", None)], "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([(1, 2, "a", "3"), (1, 4, "b", "5"), (2, 0, "a", None)], "conv_id long, turn long, call_id string, content string")
+    tools = spark.createDataFrame([("add", "{}")], "name string, parameters string")
+    got = {(r["conv_id"], r["call_id"]): tuple(r)[2:] for r in toolcalls.link_tool_calls(calls, results, tools).collect()}
+    assert got == {
+        (1, "a"): (1, 0, [], '{"arguments":{},"id":"a","name":"add","result":"3"}'),
+        (1, "b"): (4, None, ["no call"], '{"arguments":null,"id":"b","name":null,"result":"5"}'),
+        (2, "a"): (0, None, ["no call"], '{"arguments":null,"id":"a","name":null,"result":null}'),
+    }
