@@ -22,7 +22,8 @@ from demandcast.sources.tables import read_table
 CHARS_PER_EDIT = 16
 #: Items are searched in blocks of about so many bytes; one block is one pass over the documents.
 BLOCK_BYTES = 16 << 20
-SHORTEST_ITEM = 32
+#: Items under so many characters are only found unchanged and as whole words.
+SHORT_ITEM = 32
 
 
 def plain(text: str) -> str:
@@ -30,6 +31,15 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def edit_budget(item: str, chars_per_edit: int) -> int:
+    return len(item) // chars_per_edit if len(item) >= SHORT_ITEM else 0
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither starts nor ends inside a word."""
+    return not any(0 < k < len(text) and text[k - 1].isalnum() and text[k].isalnum() for k in (start, end))
+
+
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     """``budget`` + 1 pieces of near-equal size, each with its place in the item."""
     cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
@@ -81,7 +91,7 @@ def piece_index(items: tuple[tuple[int, str], ...], chars_per_edit: int):
 
     index = ahocorasick.Automaton()
     for number, (_, item) in enumerate(items):
-        for place, piece in pieces(item, len(item) // chars_per_edit):
+        for place, piece in pieces(item, edit_budget(item, chars_per_edit)):
             index.get(piece, None) or index.add_word(piece, (len(piece), []))
             index.get(piece)[1].append((number, place))
     index.make_automaton()
@@ -94,12 +104,16 @@ def leaks(text: str, items: tuple[tuple[int, str], ...], chars_per_edit: int) ->
     for end, (size, origins) in piece_index(items, chars_per_edit).iter(text):
         for number, place in origins:
             item_id, item = items[number]
-            budget = len(item) // chars_per_edit
+            budget = edit_budget(item, chars_per_edit)
             start = end + 1 - size - place
             spot = (number, start // (budget + 1))
             if spot in tried or found.get(item_id, (1,))[0] == 0:
                 continue
             tried.add(spot)
+            if len(item) < SHORT_ITEM:
+                if whole_words(text, start, end + 1):
+                    found[item_id] = (0, end + 1)
+                continue
             low = max(0, start - 2 * budget - 1)
             near = text[low : max(0, start) + len(item) + 2 * budget + 1]
             if not may_match(item, near, budget):
@@ -115,9 +129,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHAR
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``;
     other columns are ignored. Letter case and the amount of white space do not
-    count. Null texts hold nothing, and null or very short items (under 32
-    characters) are not searched, as they occur by chance. Rows that repeat an id
-    are searched each for itself. Returns one row per document and item: doc_id,
+    count. Null texts hold nothing, and null or blank items are not searched. Items
+    under 32 characters must occur unchanged and as whole words. Rows that repeat an
+    id are searched each for itself. Returns one row per document and item: doc_id,
     item_id, edits, and the passage's end in the document in lower case with
     single spaces.
 
@@ -132,7 +146,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHAR
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     for block in range(blocks):
         own = benchmark.where((F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) & F.col("text").isNotNull())
-        items = tuple((r[0], item) for r in own.select("item_id", "text").distinct().sort("item_id", "text").collect() if len(item := plain(r[1])) >= SHORTEST_ITEM)
+        items = tuple((r[0], item) for r in own.select("item_id", "text").distinct().sort("item_id", "text").collect() if (item := plain(r[1])))
         if not items:
             continue
         shared = spark.sparkContext.broadcast(items)

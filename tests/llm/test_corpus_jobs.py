@@ -196,6 +196,14 @@ def test_edit_distance_and_leaks(spark):
         assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in got) == [(2, 7, 0), (3, 7, 2)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    # The questions are made up.
+    items = spark.createDataFrame([(1, "Who wrote  Emma?"), (2, "art"), (3, " ")], "item_id long, text string")
+    texts = ["Q: who wrote emma? A: ...", "who wrote emmas?", "a party", "Modern art", "start art."]
+    got = decontamination.find_leaks(frame(spark, texts), items).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1, 0, 18), (3, 2, 0, 10), (4, 2, 0, 9)]
+
+
 def test_language_accuracy_on_held_out_texts(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
