@@ -21,7 +21,8 @@ DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 PHONE = (
     r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
-    r"|(?<!\w)\+\d{1,3}[ .-]\d{2,4}[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
+    r"|(?<!\w)\+\d{1,3}[ .-]\d{2,4}[ .-]\d{3}[ .-]\d{4}(?!\w)"
+    r"|(?<!\w)\+(?:\d[ .()-]{0,2}){7,14}\d(?!\w|[.-]\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])"
 )
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
 CARD = r"(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-])"
@@ -135,7 +136,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(F.contains(value, F.lit("@")), email)
         .when(whole(r"\d{4}-\d{2}-\d{2}"), date)
         .when(whole(r"\d{3}-\d{2}-\d{4}"), permute_text(value, f"{key}/social"))
-        .when(whole(r"[+(].*"), phone)
+        .when(whole(r"[+(].*|\d{3}-\d{3}-\d{4}"), phone)
         .when(whole(r"\d+\.\d+\.\d+\.\d+"), address)
         .otherwise(card)
     )

@@ -243,6 +243,16 @@ def test_pseudonyms_keep_format_links_and_checks(spark):
     assert luhn(got[4][1:-1]) == 0
 
 
+def test_phone_numbers_of_other_forms(spark):
+    # The numbers are made up.
+    phones = ["555-713-0199", "+44 20 7946 0958", "+33 1 23 45 67 89", "+44 (0)20 7946 0958", "+4420794609"]
+    kept = ["+1 23", "555-713-01999", "5-555-713-0199"]
+    got = [r["text"] for r in pseudonyms.replace_personal_data(frame(spark, [f"<{v}>" for v in phones + kept]), "key").sort("doc_id").collect()]
+    for old, new in zip(phones, got):
+        assert new != f"<{old}>" and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"<{old}>")
+    assert got[len(phones):] == [f"<{v}>" for v in kept]
+
+
 def test_feistel_is_a_permutation(spark):
     numbers = spark.range(600).select(pseudonyms.permute_pair(F.floor(F.col("id") / 30), F.col("id") % 30, 20, 30, "k").alias("n"))
     assert sorted(r["n"] for r in numbers.collect()) == list(range(600))
