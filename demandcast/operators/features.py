@@ -157,6 +157,27 @@ def join_weather(series: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def weather_as_of(series: DataFrame, weather: DataFrame, max_age: int = 3) -> DataFrame:
+    """One weather reading per hour of the series: its own, else the latest of the ``max_age`` hours before.
+
+    Each variable is judged alone; repeated readings of an hour are averaged. Every
+    reading is handed on to the hours that it may serve, so an equality join finds the
+    youngest, and no later reading is ever used. Ages are in hours, null without a value.
+    """
+    variables = {"temperature_2m": "temperature_age", "precipitation": "precipitation_age"}
+    hourly = weather.groupBy("datetime").agg(*(F.avg(v).alias(v) for v in variables))
+    served = hourly.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_age))).alias("age")).withColumn(
+        "datetime", F.col("datetime") + F.make_dt_interval(hours=F.col("age"))
+    )
+    youngest = served.groupBy("datetime").agg(
+        *(F.min(F.when(F.col(v).isNotNull(), F.struct("age", v))).alias(f"latest_{v}") for v in variables)
+    )
+    return series.join(youngest, "datetime", "left").select(
+        "datetime", "hourly_count", *(F.col(f"latest_{v}.{v}").alias(v) for v in variables),
+        *(F.col(f"latest_{v}.age").alias(a) for v, a in variables.items()),
+    )
+
+
 def daily_totals(rows: DataFrame) -> DataFrame:
     """One point per date: sum of hourly_count and the date's first day_index."""
     return rows.groupBy("date").agg(

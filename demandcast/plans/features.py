@@ -114,6 +114,12 @@ def join_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weather_as_of(spark: SparkSession, tables_dir: str, max_age: int = 3) -> DataFrame:
+    """Demand hours with one weather reading each; short gaps take the latest earlier one."""
+    weather = w.normalize_weather(w.flatten_payloads(weather_payloads(spark, tables_dir)))
+    return fe.weather_as_of(hourly_series(spark, tables_dir), weather, max_age)
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = feature_inputs(spark, tables_dir)
     timed = fe.time_features(inputs.series, fe.series_origin(inputs.series))

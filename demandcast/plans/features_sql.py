@@ -104,6 +104,13 @@ FROM timed
 """)
 HOLIDAY_CALENDAR_SQL = _with("SELECT date, holiday_name FROM calendar")
 HOLIDAY_FLAGS_SQL = _with("SELECT datetime, date, is_holiday, is_near_holiday, holiday_code FROM flags")
+_AS_OF = """(SELECT datetime, hourly_count, {v}, date_diff('hour', read_at, datetime) AS age FROM series ASOF LEFT JOIN
+  (SELECT datetime AS read_at, avg({v}) AS {v} FROM weather WHERE {v} IS NOT NULL GROUP BY ALL) r ON datetime >= read_at)"""
+WEATHER_AS_OF_SQL = _with(f"""
+SELECT datetime, t.hourly_count, CASE WHEN t.age <= 3 THEN temperature_2m END AS temperature_2m, CASE WHEN p.age <= 3 THEN precipitation END AS precipitation,
+       CASE WHEN t.age <= 3 THEN t.age END AS temperature_age, CASE WHEN p.age <= 3 THEN p.age END AS precipitation_age
+FROM {_AS_OF.format(v='temperature_2m')} t JOIN {_AS_OF.format(v='precipitation')} p USING (datetime)
+""")
 JOIN_WEATHER_SQL = _with(
     "SELECT datetime, hourly_count, temperature_2m, precipitation, temperature_in_celsius, precipitation_in_mm FROM joined"
 )

@@ -16,6 +16,19 @@ TRIP_COLUMN_ALIASES: dict[str, tuple[str, ...]] = {
 LOGICAL_TRIP_COLUMNS: tuple[str, ...] = tuple(TRIP_COLUMN_ALIASES)
 STATION_COLUMNS: tuple[str, ...] = ("start_station_id", "start_station_name", "start_lat", "start_lng")
 
+# Further columns of a whole trip, in the same way. A layout may lack some of them.
+JOURNEY_COLUMN_ALIASES: dict[str, tuple[str, ...]] = {
+    "ride_id": ("ride_id",),
+    **TRIP_COLUMN_ALIASES,
+    "ended_at": ("ended_at", "stoptime", "Stop Time"),
+    "end_station_id": ("end_station_id", "end station id", "End Station ID"),
+    "end_station_name": ("end_station_name", "end station name", "End Station Name"),
+    "end_lat": ("end_lat", "end station latitude", "End Station Latitude"),
+    "end_lng": ("end_lng", "end station longitude", "End Station Longitude"),
+    "rider": ("member_casual", "usertype", "User Type"),
+    "bike_id": ("bikeid", "Bike ID"),
+}
+
 # Text values read as missing: the empty string, the MySQL-style \N and the
 # default NA spellings of common CSV readers. Matched exactly and case-sensitively.
 NULL_TOKENS: tuple[str, ...] = (
