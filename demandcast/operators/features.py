@@ -216,6 +216,24 @@ def fit_feature_state(series: DataFrame, weather: DataFrame, calendar: DataFrame
     return FeatureState(origin=origin, intercept=intercept, slope=slope, holiday_codes=codes)
 
 
+def state_of_table(features: DataFrame, calendar: DataFrame) -> FeatureState:
+    """The state of a whole feature table, fitted on its rows."""
+    origin = series_origin(features)
+    if origin is None:
+        raise ValueError("cannot fit features on an empty feature table")
+    intercept, slope = fit_trend(daily_totals(features))
+    return FeatureState(origin=origin, intercept=intercept, slope=slope, holiday_codes=fit_holiday_codes(features, calendar))
+
+
+def hours_after(series: DataFrame, hours: int) -> DataFrame:
+    """The wall-clock hours that follow the latest one of a series, as a series without counts."""
+    step = lambda k: F.col("latest") + F.make_dt_interval(hours=F.lit(k))
+    ahead = series.agg(F.max("datetime").alias("latest")).select(
+        F.explode(F.sequence(step(1), step(hours), F.expr("INTERVAL 1 HOUR"))).alias("datetime")
+    )
+    return ahead.select("datetime", F.hour("datetime").alias("hour"), F.lit(None).cast("long").alias("hourly_count"))
+
+
 def feature_table(series: DataFrame, weather: DataFrame, calendar: DataFrame, state: FeatureState) -> DataFrame:
     """The 24-column hourly feature table, using fitted ``state``."""
     df = time_features(series, state.origin)

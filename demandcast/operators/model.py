@@ -93,7 +93,11 @@ def model_input(features: DataFrame, settings: TreeSettings = TreeSettings(), ke
 
 def fit(train: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineModel:
     """Fit imputation means and the trees on training rows only."""
-    return demand_pipeline(settings).fit(model_input(train, settings).cache())
+    rows = model_input(train, settings).cache()
+    try:
+        return demand_pipeline(settings).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -207,6 +211,7 @@ def cross_validated_mae(features: DataFrame, settings: TreeSettings = TreeSettin
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, folds))) as pool:
         rows = list(pool.map(run, bounds))
+    positioned.unpersist()
     return features.sparkSession.createDataFrame(
         sorted(rows), "fold int, train_rows long, test_rows long, mae double"
     )

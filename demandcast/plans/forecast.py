@@ -218,19 +218,21 @@ def model_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return read_parquet(spark, f"{out_dir}/metrics")
 
 
-def save_artifacts(f: Fitted, out_dir: str, shares: DataFrame | None = None) -> None:
-    """Save the model, its fitted feature state and (optionally) the shares beside it."""
-    f.model.write().overwrite().save(f"{out_dir}/model")
-    spark = f.features.sparkSession
-    spark.createDataFrame([(f.state.to_json(),)], "state string").coalesce(1).write.mode("overwrite").text(
-        f"{out_dir}/feature_state"
-    )
+def save_model(spark: SparkSession, model: PipelineModel, state: fe.FeatureState, out_dir: str, shares: DataFrame | None = None) -> None:
+    """Save a model, the feature state it was fitted with and (optionally) the shares beside it."""
+    model.write().overwrite().save(f"{out_dir}/model")
+    spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/feature_state")
     if shares is not None:
         overwrite_parquet(shares, f"{out_dir}/shares")
 
 
+def save_artifacts(f: Fitted, out_dir: str, shares: DataFrame | None = None) -> None:
+    """Save everything that later scoring needs of a fit."""
+    save_model(f.features.sparkSession, f.model, f.state, out_dir, shares)
+
+
 def load_artifacts(spark: SparkSession, out_dir: str) -> tuple[PipelineModel, fe.FeatureState]:
-    """Load a model and its feature state saved by :func:`save_artifacts`."""
+    """Load a model and its feature state saved by :func:`save_model`."""
     state = fe.FeatureState.from_json(spark.read.text(f"{out_dir}/feature_state").first()["value"])
     return PipelineModel.read().session(spark).load(f"{out_dir}/model"), state
 
@@ -325,10 +327,7 @@ def score_new_hours(
     train = fe.feature_table(before, inputs.weather, inputs.calendar, state)
     model = md.fit(train, settings)
     state.imputation = md.imputation_values(model)
-    model.write().overwrite().save(f"{out_dir}/model")
-    spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1).write.mode("overwrite").text(
-        f"{out_dir}/feature_state"
-    )
+    save_model(spark, model, state, out_dir)
 
     loaded, saved_state = load_artifacts(spark.newSession(), out_dir)
     scoring = fe.feature_table(after, inputs.weather, inputs.calendar, saved_state)

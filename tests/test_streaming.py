@@ -1,16 +1,18 @@
-"""Streaming hourly totals: files landing in two waves, restarted from the checkpoint in between.
+"""Streaming totals and alerts: files landing in waves, restarted from the checkpoint in between.
 
 The trip rows are made up for the test.
 """
 
 import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from demandcast.schemas import CURRENT_HEADER, landed_column_name
 from demandcast.streaming.hourly_totals import run_hourly_totals_stream
+from demandcast.streaming.silent_stations import run_silent_stations_stream
 
 COLUMNS = [landed_column_name(f) for f in CURRENT_HEADER] + ["source_file"]
 
@@ -60,3 +62,34 @@ def test_file_stamped_long_before_the_last_one_counts_after_a_restart(spark, tmp
     month_ago = os.path.getmtime(landing / "new.parquet") - 30 * 86400
     os.utime(landing / "old.parquet", (month_ago, month_ago))
     assert [r["total"] for r in run_hourly_totals_stream(spark, str(landing), sink, checkpoint).collect()] == [2]
+
+
+def silent_spells(starts, hours=24):
+    """Silences of each station, recomputed from all its trip starts."""
+    gap, latest, found = dt.timedelta(hours=hours), max(t for _, t in starts), set()
+    for station in {s for s, _ in starts}:
+        own = sorted({t for s, t in starts if s == station})
+        found |= {(station, a, b) for a, b in zip(own, own[1:]) if b - a >= gap}
+        if latest - own[-1] >= gap:
+            found.add((station, own[-1], None))
+    return found
+
+
+def test_silences_are_corrected_by_late_trips_and_survive_a_restart(spark, tmp_path):
+    rng, start = random.Random(8), dt.datetime(2024, 5, 1)
+    starts = [(f"s{k % 3}", start + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 30))) for k in range(90)]
+    starts += [("exact", start), ("exact", start + dt.timedelta(days=1)), ("exact", start + dt.timedelta(days=2, microseconds=-1))]
+    rng.shuffle(starts)
+    landing, seen = str(tmp_path / "landing"), []
+    for part in range(3):
+        new = starts[part::3]
+        seen += new
+        rows = [(s, str(t), "x") for s, t in new * 2] + [(None, str(start), "x"), ("s0", "no time", "x")]
+        spark.createDataFrame(rows, "start_station_id string, started_at string, source_file string").coalesce(2).write.mode("append").parquet(landing)
+        got = run_silent_stations_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint")).collect()
+        assert len(got) == len({tuple(r) for r in got}) and {tuple(r) for r in got} == silent_spells(seen)
+    changes = {r[0] for r in spark.read.parquet(str(tmp_path / "out" / "changes")).select("change").distinct().collect()}
+    assert {"raised", "withdrawn", "corrected"} <= changes
+    # Nothing new has landed.
+    again = run_silent_stations_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "checkpoint")).collect()
+    assert {tuple(r) for r in again} == silent_spells(seen)
