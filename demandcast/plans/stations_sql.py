@@ -127,6 +127,12 @@ routes AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, start_
 SELECT month, start_id AS start_station_id, end_id AS end_station_id, trips, CAST(month_trips AS BIGINT) AS month_trips
 FROM (SELECT *, sum(trips) OVER (PARTITION BY month) AS month_trips FROM routes) WHERE trips >= 0.001 * month_trips"""
 
+SILENT_STATIONS_SQL = f"""WITH {_journeys(_ALL)},
+starts AS (SELECT DISTINCT start_id, start_time FROM journeys WHERE start_id IS NOT NULL AND start_time IS NOT NULL),
+gaps AS (SELECT *, lead(start_time) OVER (PARTITION BY start_id ORDER BY start_time) AS until, max(start_time) OVER () AS latest FROM starts)
+SELECT start_id AS start_station_id, start_time AS silent_from, until AS silent_until
+FROM gaps WHERE coalesce(until, latest) - start_time >= INTERVAL 24 HOUR"""
+
 _TYPED = f"""ride_id, start_time, end_time, start_id AS start_station_id, start_name AS start_station_name,
        {_decimal('start_lat')} AS start_lat, {_decimal('start_lng')} AS start_lng, end_id AS end_station_id, end_name AS end_station_name,
        {_decimal('end_lat')} AS end_lat, {_decimal('end_lng')} AS end_lng,

@@ -18,6 +18,15 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def linked_tables(tables_dir: str, folder, without: str = "") -> str:
+    """A new folder that shows the tables of another one, but for one that the test writes itself."""
+    os.makedirs(folder)
+    for name in os.listdir(tables_dir):
+        if name != f"{without}.parquet":
+            os.symlink(os.path.join(tables_dir, name), os.path.join(folder, name))
+    return str(folder)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from demandcast.operators import allocation as al
 from demandcast.operators import features as fe
 from demandcast.plans import features, forecast, ingest, reports
 from demandcast.plans import forecast_sql
-from tests.helpers import assert_same_rows, data_dir, duck
+from tests.helpers import assert_same_rows, data_dir, duck, linked_tables
 
 
 @pytest.fixture(scope="module")
@@ -131,16 +130,12 @@ def test_remaining_model_reports(spark, folder, fit):
 
 def test_jobs_see_trips_added_between_two_calls(spark, folder, tmp_path):
     """The current layout is empty in the first call and full in the second."""
-    import shutil
-
-    tables = tmp_path / "tables"
-    shutil.copytree(folder, tables)
+    tables = linked_tables(folder, tmp_path / "tables", without="rides_current")
     current = spark.read.parquet(f"{folder}/rides_current.parquet")
-    os.rename(tables / "rides_current.parquet", tmp_path / "aside.parquet")
-    current.limit(0).write.parquet(str(tables / "rides_current.parquet"))
-    before = forecast.holdout_split(spark, str(tables)).count()
-    current.write.mode("append").parquet(str(tables / "rides_current.parquet"))
-    assert forecast.holdout_split(spark, str(tables)).count() > before
+    current.limit(0).write.parquet(f"{tables}/rides_current.parquet")
+    before = forecast.holdout_split(spark, tables).count()
+    current.write.mode("append").parquet(f"{tables}/rides_current.parquet")
+    assert forecast.holdout_split(spark, tables).count() > before
 
 
 def test_errors_by_station_size(spark):

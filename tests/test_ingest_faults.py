@@ -1,24 +1,23 @@
 """Ingest of tables with a bad layout, and after a run that stopped half-way."""
 
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from demandcast.plans import incremental, ingest, weather
-from tests.helpers import data_dir
+from tests.helpers import data_dir, linked_tables
 
 
 @pytest.fixture
-def tables(tmp_path):
-    return shutil.copytree(data_dir("sf0.001"), tmp_path / "tables")
+def tables():
+    return data_dir("sf0.001")
 
 
-def test_layout_without_a_column_is_skipped(spark, tables):
-    path = f"{data_dir('sf0.001')}/rides_titled.parquet"
-    os.rename(tables / "rides_titled.parquet", tables.parent / "aside.parquet")
-    spark.read.parquet(path).drop("start_station_latitude").write.parquet(str(tables / "rides_titled.parquet"))
+def test_layout_without_a_column_is_skipped(spark, tables, tmp_path):
+    path = f"{tables}/rides_titled.parquet"
+    tables = linked_tables(tables, tmp_path / "tables", without="rides_titled")
+    spark.read.parquet(path).drop("start_station_latitude").write.parquet(f"{tables}/rides_titled.parquet")
     titled = {r[0] for r in spark.read.parquet(path).select("source_file").distinct().collect()}
     audit = {r["path"]: r for r in ingest.ingest_audit(spark, str(tables)).collect()}
     assert all(audit[p]["rows"] == 0 for p in titled if p in audit)
