@@ -6,7 +6,8 @@ arrival to a random register, and a register keeps the shingle that arrived
 first. A shingle is dropped once its next arrival comes later than the last
 register was filled, so a long text costs little more than one arrival per
 shingle. Two documents agree in a register with the probability Jaccard
-similarity of their weights.
+similarity of their weights. Half of the registers count every shingle once, so
+that a passage repeated over and over in one text cannot hide what it shares.
 
 Registers are banded to find candidates, and every candidate is verified on the
 texts. All members of a bucket are compared with its most central member, the
@@ -33,7 +34,7 @@ from demandcast.llm.tokens import by_bytes
 from demandcast.session import run_dir
 from demandcast.sources.tables import read_table
 
-BANDS = 24
+BANDS = 32
 ROWS = 6
 BATCH_BYTES = 2 << 20
 
@@ -60,7 +61,11 @@ def signatures(text: np.ndarray, code: np.ndarray, weight: np.ndarray, texts: in
 def band_keys(texts: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """One hash per band for each text, and each text's number of distinct shingles."""
     text, code, count = shingles(texts)
-    held = signatures(text, code, 1 + np.log(count), len(texts), bands * rows).reshape(len(texts), bands, rows)
+    plain = bands // 2
+    held = np.concatenate([
+        signatures(text, code, 1 + np.log(count), len(texts), (bands - plain) * rows).reshape(len(texts), -1, rows),
+        signatures(text, mix(code + MULTIPLIER), np.ones(len(code)), len(texts), plain * rows).reshape(len(texts), -1, rows),
+    ], axis=1)
     key = np.zeros((len(texts), bands), np.uint64)
     for k in range(rows):
         key = mix(key * MULTIPLIER + held[:, :, k])
