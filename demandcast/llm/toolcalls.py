@@ -9,6 +9,8 @@ doubling, which takes as many rounds as the logarithm of the longest chain.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,44 +24,115 @@ KINDS = {
     "integer": int, "number": (int, float),
 }
 
+#: Characters beyond U+FFFF are pairs of these; one alone is half a character.
+HALF = re.compile("[\ud800-\udfff]")
 
-def problems(value, schema: dict, at: str = "arguments") -> list[str]:
-    """What in ``value`` breaks a JSON schema's type, enum, required, properties, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind in KINDS and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not {kind}"]
-    found = [f"{at}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
+
+def is_kind(value, kind: str) -> bool:
+    """Whether a JSON value has a schema type; 1.0 is an integer, true is no number."""
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, KINDS[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def problems(value, schema, at: str = "arguments") -> list[str]:
+    """What in ``value`` breaks a JSON schema.
+
+    Checked are type, enum, const, minimum, maximum, pattern, anyOf, required, properties,
+    additionalProperties and items. A part of the schema that makes no sense is reported
+    and holds for every value.
+    """
+    if isinstance(schema, bool):
+        return [] if schema else [f"{at}: not allowed"]
+    if not isinstance(schema, dict):
+        return [f"{at}: broken schema"]
+    found = []
+
+    def part(key: str, kind: type | tuple[type, ...]):
+        """The schema's value for a key; None if it is missing or broken."""
+        if key in schema and (not isinstance(schema[key], kind) or isinstance(schema[key], bool) and kind == (int, float)):
+            found.append(f"{at}: broken schema ({key})")
+            return None
+        return schema.get(key)
+
+    kinds = part("type", (str, list))
+    kinds = [kinds] if isinstance(kinds, str) else kinds or []
+    if any(not isinstance(k, str) or k not in KINDS for k in kinds):
+        found.append(f"{at}: broken schema (type)")
+    elif kinds and not any(is_kind(value, k) for k in kinds):
+        return [*found, f"{at}: not {' or '.join(kinds)}"]
+    if value not in (part("enum", list) or [value]) or "const" in schema and value != schema["const"]:
+        found.append(f"{at}: not an allowed value")
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        least, most = part("minimum", (int, float)), part("maximum", (int, float))
+        if least is not None and value < least or most is not None and value > most:
+            found.append(f"{at}: out of range")
+    if isinstance(value, str) and (pattern := part("pattern", str)) is not None:
+        try:
+            found += [] if re.search(pattern, value) else [f"{at}: does not match"]
+        except re.error:
+            found.append(f"{at}: broken schema (pattern)")
+    choices = part("anyOf", list)
+    if choices and all(problems(value, choice, at) for choice in choices):
+        found.append(f"{at}: fits no choice")
     if isinstance(value, dict):
-        known = schema.get("properties", {})
-        found += [f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value]
+        known = part("properties", dict) or {}
+        found += [f"{at}.{k}: missing" for k in part("required", list) or [] if not isinstance(k, str) or k not in value]
+        others = schema.get("additionalProperties", True)
         for k, v in value.items():
             if k in known:
                 found += problems(v, known[k], f"{at}.{k}")
-            elif schema.get("additionalProperties") is False:
+            elif others is False:
                 found.append(f"{at}.{k}: unknown")
+            elif others is not True:
+                found += problems(v, others, f"{at}.{k}")
     if isinstance(value, list) and "items" in schema:
         found += [p for k, v in enumerate(value) for p in problems(v, schema["items"], f"{at}[{k}]")]
     return found
 
 
+def escaped(text: str) -> str:
+    """Text with halves of characters written as in JSON, as they have no other form."""
+    return HALF.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON with sorted keys, no spaces and characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def finite(text: str) -> float:
+    number = float(text)
+    if not math.isfinite(number):
+        raise ValueError(f"{text} is no finite number")
+    return number
 
 
 def formatted(
     call_id: str, called: bool | None, name: str | None, arguments: str | None, schema: str | None, result: str | None
 ) -> tuple[str, list[str]]:
-    """Canonical JSON of a call, or of a result that nothing ``called`` for, and what is wrong with it."""
+    """Canonical JSON of a call, or of a result that nothing ``called`` for, and what is wrong with it.
+
+    Arguments that are no JSON, or hold a number beyond all bounds, stay text.
+    """
     if not called:
         return canonical({"id": call_id, "name": None, "arguments": None, "result": result}), ["no call"]
     found = [] if result is not None else ["no result"]
+    call = lambda value: canonical({"id": call_id, "name": name, "arguments": value, "result": result})
+    try:
+        value = json.loads(arguments or "", parse_constant=finite, parse_float=finite)
+        text = call(value)
+    except (ValueError, RecursionError):
+        return call(arguments), [*found, "arguments: not JSON"]
+    if HALF.search(json.dumps(value, ensure_ascii=False)):
+        found.append("arguments: half a character")
+    if schema is None:
+        return text, [*found, "unknown tool"]
     try:
-        value = json.loads(arguments or "", parse_constant=lambda c: float("none"))
-        found += problems(value, json.loads(schema)) if schema is not None else ["unknown tool"]
+        found += problems(value, json.loads(schema))
     except (ValueError, RecursionError):
-        value, found = arguments, [*found, "arguments: not JSON"]
-    return canonical({"id": call_id, "name": name, "arguments": value, "result": result}), found
+        found.append("schema: not JSON")
+    return text, [escaped(p) for p in found]
 
 
 def call_order(calls: DataFrame) -> DataFrame:
