@@ -9,6 +9,7 @@ All of it is built from column expressions; nothing is shuffled.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandcast.sources.tables import read_table
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 DATE = r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 PHONE = (
@@ -61,15 +62,17 @@ def number_at(digest: Column, place: Column | int) -> Column:
 def shift_letters(half: Column, digest: Column) -> Column:
     """Moves digits, small and capital letters within their kind; other characters stay."""
 
-    def one(c: Column, i: Column) -> Column:
-        by = number_at(digest, i % 32)
+    def one(c: Column, by: Column) -> Column:
         moved = lambda first, size: F.char(F.lit(first) + (F.ascii(c) - first + by) % size)
         return (
             F.when(c.between("0", "9"), moved(48, 10)).when(c.between("a", "z"), moved(97, 26))
             .when(c.between("A", "Z"), moved(65, 26)).otherwise(c)
         )
 
-    return F.transform(half, one)
+    # Variables of transform are computed once, not again for every letter.
+    numbers = lambda d: F.transform(F.sequence(F.lit(0), F.lit(31)), lambda place: number_at(d, place))
+    each = lambda by: F.transform(half, lambda c, i: one(c, F.get(by, i % 32)))
+    return F.get(F.transform(F.transform(F.array(digest), numbers), each), F.lit(0))
 
 
 def permute_text(value: Column, key: str) -> Column:
@@ -109,6 +112,19 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda s, x: s + x)
 
 
+def spaced_like(value: Column, digits: Column) -> Column:
+    """Digits of a card number with the separators of ``value``."""
+
+    def blocks(*sizes: int) -> Column:
+        parts, at = [], 0
+        for k, size in enumerate(sizes):
+            parts += [F.substring(value, at + k, 1)] * (k > 0) + [F.substring(digits, at + 1, size)]
+            at += size
+        return F.concat(*parts)
+
+    return F.when(F.length(value) == F.length(digits), digits).when(F.length(digits) == 16, blocks(4, 4, 4, 4)).otherwise(blocks(4, 6, 5))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``; a number that fails its check stays as it is."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -128,9 +144,10 @@ def pseudonym(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(country, permute_text(F.substring(value, F.length(country) + 1, F.length(value)), f"{key}/phone"))
 
-    payload = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), f"{key}/card")
-    check = (F.lit(10) - luhn_sum(F.concat(digits(payload), F.lit("0"))) % 10) % 10
-    card = F.when(luhn_sum(digits(value)) % 10 == 0, F.concat(payload, check.cast("string"))).otherwise(value)
+    plain = digits(value)
+    payload = permute_text(F.substring(plain, F.lit(1), F.length(plain) - 1), f"{key}/card")
+    check = (F.lit(10) - luhn_sum(F.concat(payload, F.lit("0"))) % 10) % 10
+    card = F.when(luhn_sum(plain) % 10 == 0, spaced_like(value, F.concat(payload, check.cast("string")))).otherwise(value)
 
     return (
         F.when(F.contains(value, F.lit("@")), email)
@@ -157,6 +174,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
-def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "change-this-key") -> DataFrame:
-    """All documents with pseudonyms in place of personal data."""
-    return replace_personal_data(read_table(spark, tables_dir, "documents"), key)
+def documents_with_pseudonyms(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms in place of personal data.
+
+    Without a ``key`` a new one is drawn and forgotten: pseudonyms then agree within this
+    result only, and nobody can undo them.
+    """
+    return replace_personal_data(read_table(spark, tables_dir, "documents"), key or secrets.token_hex(32))
