@@ -98,10 +98,13 @@ def piece_index(items: tuple[tuple[int, str], ...], chars_per_edit: int):
     return index
 
 
-def leaks(text: str, items: tuple[tuple[int, str], ...], chars_per_edit: int) -> list[tuple[int, int, int]]:
-    """(item id, edits, end in the plain text) of every item that lies in ``text``, its best place each."""
+def leaks(text: str, items: tuple[tuple[int, str], ...], index, chars_per_edit: int) -> list[tuple[int, int, int]]:
+    """(item id, edits, end in the plain text) of every item that lies in ``text``, its best place each.
+
+    ``index`` is the :func:`piece_index` of the items.
+    """
     text, found, tried = plain(text), {}, set()
-    for end, (size, origins) in piece_index(items, chars_per_edit).iter(text):
+    for end, (size, origins) in index.iter(text):
         for number, place in origins:
             item_id, item = items[number]
             budget = edit_budget(item, chars_per_edit)
@@ -152,11 +155,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = CHAR
         shared = spark.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = piece_index(shared.value, chars_per_edit)
             for batch in batches:
                 rows = [
                     (doc, *leak)
                     for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                    for leak in leaks(text.as_py(), shared.value, chars_per_edit)
+                    for leak in leaks(text.as_py(), shared.value, index, chars_per_edit)
                 ]
                 if rows:
                     yield pa.RecordBatch.from_arrays(

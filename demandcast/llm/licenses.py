@@ -157,16 +157,19 @@ def covered(runs: list[tuple[int, int, int, int]]) -> list[tuple[str, float, int
     found = []
     for number, own in by_template.items():
         label, length, _ = wording()[2][number]
-        chains: list[list[int]] = []  # words covered, first word, end in the text, end in the template
+        # Words covered, first word, end in the text, end in the template. Only open chains can grow.
+        chains: list[list[int]] = []
+        finished: list[list[int]] = []
         for start, end, size in sorted(own):
-            fits = [c for c in chains if 0 <= start - c[2] <= LARGEST_GAP and c[3] <= end - size]
+            finished += [c for c in chains if start - c[2] > LARGEST_GAP]
+            chains = [c for c in chains if start - c[2] <= LARGEST_GAP]
+            fits = [c for c in chains if start >= c[2] and c[3] <= end - size]
             if fits:
                 best = max(fits)
                 best[0], best[2], best[3] = best[0] + size, start + size, end
             else:
-                chains = [c for c in chains if c[0] >= LEAST_COVER * length or start - c[2] <= LARGEST_GAP]
                 chains.append([size, start, start + size, end])
-        found += [(label, c[0] / length, c[1], c[2]) for c in chains if c[0] >= LEAST_COVER * length]
+        found += [(label, c[0] / length, c[1], c[2]) for c in sorted(finished + chains, key=lambda c: c[1]) if c[0] >= LEAST_COVER * length]
     return found
 
 
