@@ -26,6 +26,7 @@ from demandcast.sources.tables import read_table
 LONGEST_RUN = 4
 CELL_BITS = 18
 BATCH_BYTES = 2 << 20
+SCORED_BYTES = 128 << 20
 UNKNOWN = "und"
 
 
@@ -99,11 +100,12 @@ def fit_language_model(docs: DataFrame, per_language: int = 300) -> LanguageMode
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)))
-    place = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.where(place < share[F.col("lang")]).select("text", "lang", place.alias("place")).toPandas()
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    # Copies of a text are drawn together and count as one.
+    sample = usable.where(place < share[F.col("lang")]).select("text", "lang", place.alias("place")).distinct().toPandas()
     if sample.empty:
-        sample = usable.select("text", "lang", place.alias("place")).limit(per_language).toPandas()
-    sample = sample.sort_values(["place", "text"])
+        sample = usable.select("text", "lang", place.alias("place")).orderBy("place", "lang").limit(per_language).toPandas()
+    sample = sample.sort_values(["place", "text", "lang"])
     return fit(list(sample.text), list(sample.lang))
 
 
@@ -112,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Null texts and
     texts without a letter get ``und`` and score 0, as does every text without a
-    model. Repeated rows are scored each for itself. Returns doc_id, lang_pred and
+    model. Of languages with equal scores the first by name wins. Repeated rows are scored each for itself. Returns doc_id, lang_pred and
     score (0 to 1).
     """
     schema = T.StructType([
@@ -125,9 +127,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*(model.languages if model else []), UNKNOWN], object)
+        # The table of texts and runs stays below SCORED_BYTES.
+        step = min(512, max(1, SCORED_BYTES // (5 * len(model.weights)))) if model else 512
         for batch in by_bytes(batches, "text", BATCH_BYTES):
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
                 texts = part.column("text").fill_null("")
                 best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
                 known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)

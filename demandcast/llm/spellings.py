@@ -31,6 +31,8 @@ LETTERS = LOWER + "".join(map(chr, range(0xC0, 0x100)))
 GROUPS = 6
 GROUP_COLUMNS = [f"letters_{g}" for g in range(GROUPS)]
 PACK_LETTERS = 8_000
+#: Words that are compared with a pack at once.
+COMPARED = 8192
 
 
 def letter_runs(docs: DataFrame, error_every: int | None = None) -> DataFrame:
@@ -132,8 +134,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 visitors = lists.flatten()
                 itself = np.repeat(batch.column("itself").slice(begin, end - begin).to_numpy(False), pc.list_value_length(lists))
                 lengths = pc.binary_length(visitors.field("word")).to_numpy(False)
-                for length in np.unique(lengths):
-                    place = np.flatnonzero(lengths == length)
+                groups = (np.flatnonzero(lengths == length) for length in np.unique(lengths))
+                for place in (g[k : k + COMPARED] for g in groups for k in range(0, len(g), COMPARED)):
                     i, j = near_pairs(visitors.field("word").take(pa.array(place)), own.field("word"))
                     one, two = visitors.take(pa.array(place[i])), own.take(pa.array(j))
                     pairs.append((one, two))
