@@ -1,13 +1,14 @@
 """Packing of tokenized documents into training sequences of one fixed size.
 
 Every document is encoded and ended with id 0. Whole windows are cut off
-first; what is left of each document is spread over windows by multiway
-Karmarkar-Karp differencing, which keeps merging the two partial partitions
-with the largest imbalance so that their imbalances cancel out. What still
-stands out of a window is cut off and moved into the gaps of other windows.
+first; what is left of each document is cut into parts, and these are spread over
+windows by multiway Karmarkar-Karp differencing, which keeps merging the two
+partial partitions with the largest imbalance so that their imbalances cancel
+out. The number of windows rises until none is overfull; about one id in a
+hundred is padding then.
 
 Each task packs the documents it reads, one bounded batch after another, so
-nothing is shuffled, and at most one window's worth of padding falls to a batch.
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -54,55 +55,48 @@ def spread(sizes: np.ndarray, windows: int) -> np.ndarray:
     return window
 
 
-def fill_windows(sizes: np.ndarray, capacity: int, cut: bool = True) -> tuple[np.ndarray, ...]:
-    """Places items of 1 to ``capacity`` ids into windows of ``capacity``.
+def fill_windows(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
+    """The window of each item (1 to ``capacity`` ids), and the number of windows.
 
-    Returns one row per piece: item, start in the item, length, window, offset
-    in the window. With ``cut`` the number of windows is the least that holds
-    all ids. Without it items stay whole, and the number of windows rises
-    until none exceeds its capacity.
+    It starts at the least number that could hold all ids and rises until no window
+    exceeds its capacity.
     """
     windows = max(1, -(-int(sizes.sum()) // capacity))
-    window = spread(sizes, windows)
-    while not cut and (over := np.bincount(window, sizes, windows) > capacity).any():
-        windows = min(len(sizes), windows + max(1, int(over.sum()) // 4))
+    while True:
         window = spread(sizes, windows)
-    item = np.argsort(window, kind="stable")
-    window, length = window[item], sizes[item]
-    total = np.bincount(window, length, windows).astype(np.int64)
-    offset = np.cumsum(length) - length - (np.cumsum(total) - total)[window]
-    kept = np.clip(capacity - offset, 0, length)
-    rest, gap = length - kept, capacity - np.minimum(total, capacity)
-    tails, gaps = np.flatnonzero(rest), np.flatnonzero(gap)
-    tail_end, gap_end = np.cumsum(rest[tails]), np.cumsum(gap[gaps])
-    moved = int(rest.sum())
-    edges = np.unique(np.concatenate([[0], tail_end, gap_end[gap_end < moved]])).astype(np.int64)
-    start, size = edges[:-1], np.diff(edges)
-    t, g = np.searchsorted(tail_end, start, "right"), np.searchsorted(gap_end, start, "right")
-    here = kept > 0
-    from_tail = start - (tail_end - rest[tails])[t]
-    in_gap = start - (gap_end - gap[gaps])[g]
-    return (
-        np.concatenate([item[here], item[tails][t]]),
-        np.concatenate([np.zeros(here.sum(), np.int64), kept[tails][t] + from_tail]),
-        np.concatenate([kept[here], size]),
-        np.concatenate([window[here], gaps[g]]),
-        np.concatenate([offset[here], total[gaps][g] + in_gap]),
-    )
+        if np.bincount(window, sizes, windows).max() <= capacity:
+            return window, windows
+        windows = min(len(sizes), windows + windows // 128 + 1)
+
+
+def places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items cut into ``lengths`` parts: the item and the number within it of each part."""
+    item = np.repeat(np.arange(len(lengths)), lengths)
+    return item, np.arange(len(item)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
-    """Pieces of documents of the given lengths: document, start, length, sequence, offset; in text order."""
+    """Pieces of documents of the given lengths: document, start, length, sequence, offset; in text order.
+
+    Documents fill whole sequences first. What is left of each is cut into even parts of
+    an eighth of a sequence at most, small enough for near-equal windows to be near full.
+    """
     whole, left = lengths // capacity, lengths % capacity
-    doc = np.repeat(np.arange(len(lengths)), whole)
-    start = (np.arange(len(doc)) - np.repeat(np.cumsum(whole) - whole, whole)) * capacity
-    full = [doc, start, np.full(len(doc), capacity), np.arange(len(doc)), np.zeros(len(doc), np.int64)]
+    doc, place = places(whole)
+    full = [doc, place * capacity, np.full(len(doc), capacity), np.arange(len(doc)), np.zeros(len(doc), np.int64)]
     if left.any():
-        open_docs = np.flatnonzero(left)
-        item, at, size, window, offset = fill_windows(left[open_docs], capacity)
-        docs = open_docs[item]
-        rest = [docs, whole[docs] * capacity + at, size, window + len(doc), offset]
-        full = [np.concatenate(x) for x in zip(full, rest)]
+        parts = -(-left // max(1, capacity // 8))
+        owner, place = places(parts)
+        even, longer = (left // np.maximum(parts, 1))[owner], (left % np.maximum(parts, 1))[owner]
+        size = even + (place < longer)
+        window, _ = fill_windows(size, capacity)
+        # Parts of one document that share a window stay together, in order.
+        order = np.lexsort((place, owner, window))
+        offset = np.empty(len(size), np.int64)
+        offset[order] = np.cumsum(size[order]) - size[order]
+        offset -= np.concatenate([[0], np.cumsum(np.bincount(window, size))]).astype(np.int64)[window]
+        start = whole[owner] * capacity + place * even + np.minimum(place, longer)
+        full = [np.concatenate(x) for x in zip(full, [owner, start, size, window + len(doc), offset])]
     order = np.lexsort((full[1], full[0]))
     return tuple(x[order] for x in full)
 
