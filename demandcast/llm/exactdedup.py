@@ -8,7 +8,9 @@ through each bucket in hash order, chains the texts that share a hash, and
 compares their bytes.
 
 Copies of a text are folded in the task that reads them, so a text that makes
-up a third of all rows adds one entry per task and not one per row.
+up a third of all rows adds one entry per task and not one per row. Where that
+still leaves many entries, they are dealt out by hash and a salt and folded again,
+so no owner gets more of them as the table grows.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ IGNORED = " \t\n\v\f\r"
 FOLD_BYTES = 32 << 20
 BUCKET_BYTES = 64 << 20
 HASH_BITS = 60
+#: A text with more entries than this is folded again before one task owns it.
+CROWD = 64
+ENTRY = "hash long, body binary, copies long, n_points long, doc_id long"
 
 
 def bucket_directory(loads: DataFrame, depth: int, most: int) -> DataFrame:
@@ -46,7 +51,7 @@ def bucket_directory(loads: DataFrame, depth: int, most: int) -> DataFrame:
 
 
 def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry per distinct text of a run of rows: the row to keep and the number of copies."""
+    """One entry per distinct text of a run of rows or entries: the row to keep and the number of copies."""
     names = ["hash", "body", "copies", "n_points", "doc_id"]
 
     def entries(seen: dict) -> pa.RecordBatch:
@@ -57,13 +62,13 @@ def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     seen, size = {}, 0
     for batch in batches:
-        for h, body, points, doc in zip(*(batch.column(n).to_pylist() for n in ("hash", "body", "n_points", "doc_id"))):
+        for h, body, copies, points, doc in zip(*(batch.column(n).to_pylist() for n in names)):
             old = seen.get((h, body))
             if old is None:
-                seen[h, body] = (1, points, doc)
+                seen[h, body] = (copies, points, doc)
                 size += len(body) + 200
             else:
-                seen[h, body] = (old[0] + 1, *better(old[1:], (points, doc)))
+                seen[h, body] = (old[0] + copies, *better(old[1:], (points, doc)))
             if size > FOLD_BYTES:
                 yield entries(seen)
                 seen, size = {}, 0
@@ -71,6 +76,26 @@ def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield entries(seen)
 
 
+def fold_crowds(entries: DataFrame, folder: str, most: int) -> DataFrame:
+    """Folds texts with more than ``most`` entries again, that many at a time, until none is left."""
+    spark, level = entries.sparkSession, 0
+    print_of = F.xxhash64("body").alias("print")
+    while True:
+        crowds = entries.groupBy("hash", print_of).agg(F.count("*").alias("entries")).where(F.col("entries") > most)
+        crowds.write.parquet(f"{folder}/crowds_{level}")
+        crowds = spark.read.parquet(f"{folder}/crowds_{level}")
+        if crowds.isEmpty():
+            return entries
+        marked = entries.withColumn("print", print_of).join(crowds, ["hash", "print"], "left")
+        few = marked.where("entries is null").select(entries.columns)
+        # Places in a group of ``most`` come from the salt, so no task holds a whole crowd.
+        salt = F.pmod(F.xxhash64("doc_id", "copies", "n_points"), F.ceil(F.col("entries") / most))
+        crowded = marked.where("entries is not null").repartition("hash", "print", salt).sortWithinPartitions("hash", "print").select(entries.columns)
+        few.unionByName(crowded.mapInArrow(fold_copies, ENTRY)).write.parquet(f"{folder}/folded_{level}")
+        entries = spark.read.parquet(f"{folder}/folded_{level}")
+        level += 1
+
+
 def better(a: tuple[int, int], b: tuple[int, int]) -> tuple[int, int]:
     """Of two rows (code points, doc_id) the longer one, then the one with the smaller id."""
     return a if (-a[0], a[1]) <= (-b[0], b[1]) else b
@@ -111,7 +136,7 @@ def index_rows(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bits: int = HASH_BITS) -> DataFrame:
+def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bits: int = HASH_BITS, crowd: int = CROWD) -> DataFrame:
     """Groups documents whose texts are equal but for white space.
 
     ``docs`` has ``doc_id`` (bigint) and ``text``; other columns are ignored. Null
@@ -130,11 +155,11 @@ def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bi
     digest = F.sha2(body, 256)
     number = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
     rows = docs.select(
-        F.shiftright(number, 60 - hash_bits).alias("hash"), body.cast("binary").alias("body"),
+        F.shiftright(number, 60 - hash_bits).alias("hash"), body.cast("binary").alias("body"), F.lit(1).cast("long").alias("copies"),
         F.length(text).cast("long").alias("n_points"), F.col("doc_id").cast("long").alias("doc_id"),
     )
-    rows.mapInArrow(fold_copies, "hash long, body binary, copies long, n_points long, doc_id long").write.parquet(f"{index}/entries")
-    entries = spark.read.parquet(f"{index}/entries")
+    rows.mapInArrow(fold_copies, ENTRY).write.parquet(f"{index}/entries")
+    entries = fold_crowds(spark.read.parquet(f"{index}/entries"), index, crowd)
 
     size = F.octet_length("body") + 64
     total = entries.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]

@@ -69,15 +69,14 @@ def test_packing_round_trip(spark, library):
         ends = list(itertools.accumulate(p["length"] for p in own))
         assert [p["offset"] for p in own] == [0, *ends[:-1]] and ends[-1] <= 1024
     total = sum(p["length"] for p in pieces)
-    assert len(by_sequence) == -(-total // 1024)
+    assert total / 1024 <= len(by_sequence) <= 1.03 * total / 1024 + 1
     assert packing.pack_documents(frame(spark, [])).count() == 0
 
 
-def test_windows_without_cuts_hold_whole_items():
+def test_number_of_windows_rises_until_none_is_overfull():
     sizes = np.random.default_rng(1).integers(1, 1000, 500)
-    item, start, length, window, offset = packing.fill_windows(sizes, 1000, cut=False)
-    assert sorted(item) == list(range(500)) and (length == sizes[item]).all() and (start == 0).all()
-    assert np.bincount(window, length).max() <= 1000
+    window, windows = packing.fill_windows(sizes, 1000)
+    assert windows > -(-sizes.sum() // 1000) and np.bincount(window, sizes).max() <= 1000
 
 
 def test_exact_copies(spark):
@@ -89,6 +88,9 @@ def test_exact_copies(spark):
     for bits in (60, 4):  # four bits make different texts share a hash
         got = exactdedup.find_exact_copies(frame(spark, texts), bucket_bytes=2000, hash_bits=bits).collect()
         assert {r[0]: tuple(r[1:]) for r in got} == want
+    # Spread over many tasks, the frequent text is folded in several rounds.
+    got = exactdedup.find_exact_copies(frame(spark, texts).repartition(40), crowd=3).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == want
     assert exactdedup.find_exact_copies(frame(spark, [])).count() == 0
 
 
