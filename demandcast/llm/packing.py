@@ -4,7 +4,7 @@ Every document is encoded and ended with id 0. Whole windows are cut off
 first; what is left of each document is cut into parts, and these are spread over
 windows by multiway Karmarkar-Karp differencing, which keeps merging the two
 partial partitions with the largest imbalance so that their imbalances cancel
-out. The number of windows rises until none is overfull; about one id in a
+out. The number of windows rises until none is overfull; fewer than one id in a
 hundred is padding then.
 
 Each task packs the documents it reads, one bounded batch after another, so
@@ -79,13 +79,13 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """Pieces of documents of the given lengths: document, start, length, sequence, offset; in text order.
 
     Documents fill whole sequences first. What is left of each is cut into even parts of
-    an eighth of a sequence at most, small enough for near-equal windows to be near full.
+    a quarter of a sequence at most, small enough for near-equal windows to be near full.
     """
     whole, left = lengths // capacity, lengths % capacity
     doc, place = places(whole)
     full = [doc, place * capacity, np.full(len(doc), capacity), np.arange(len(doc)), np.zeros(len(doc), np.int64)]
     if left.any():
-        parts = -(-left // max(1, capacity // 8))
+        parts = -(-left // max(1, capacity // 4))
         owner, place = places(parts)
         even, longer = (left // np.maximum(parts, 1))[owner], (left % np.maximum(parts, 1))[owner]
         size = even + (place < longer)
