@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before has kept, as a DataFrame
-with the columns of ``documents``; the last returns the packed pieces.
+with the columns of ``documents``; the last returns the packed pieces. A document
+is known by its doc_id. Should rows share one, they stay as long as one of them may.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm import decontamination, languageid, linededup, neardup, packing
@@ -14,6 +15,12 @@ from demandcast.session import run_dir
 from demandcast.sources.tables import read_table
 
 
+def without(docs: DataFrame, decisions: DataFrame, rejected: Column) -> DataFrame:
+    """Drops the documents of which ``decisions`` rejects every row."""
+    gone = decisions.groupBy("doc_id").agg(F.bool_and(rejected).alias("gone")).where("gone").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents with a recognisable language: those with text that has letters.
 
@@ -22,8 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = languageid.fit_language_model(docs.where(~languageid.held_out()))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rejected = languageid.identify_languages(docs, model).where(F.col("lang_pred") == languageid.UNKNOWN)
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, languageid.identify_languages(docs, model), F.col("lang_pred") == languageid.UNKNOWN)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +40,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    dropped = neardup.find_near_copies(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, neardup.find_near_copies(docs), ~F.col("kept"))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
