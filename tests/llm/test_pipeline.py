@@ -26,3 +26,11 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 4]
+
+
+def test_rows_that_share_a_number_stay_if_one_of_them_may(spark):
+    # The texts are made up.
+    rows = [(1, "one two three four five six"), (5, "one two three four five six"), (5, "something else altogether, and not a copy"), (6, "one two three four five six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 5, 5]
