@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandcast.operators.ordering import ordered_positions
 from demandcast.session import run_dir
 from demandcast.sources.tables import read_table
 
@@ -50,6 +51,16 @@ def bucket_directory(loads: DataFrame, depth: int, most: int) -> DataFrame:
     return shortest.select("cell", "first.bucket")
 
 
+def by_owner(placed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+    """Entries with their bucket, one task for each bucket; ``placed`` has the cell of each entry."""
+    # Buckets are numbered by the running counts of at most 1024 runs of them.
+    numbered, buckets = ordered_positions(
+        directory.select("bucket").distinct(), ["bucket"], F.shiftright("bucket", max(0, depth - 10)), "owner"
+    )
+    owned = placed.join(directory.join(numbered, "bucket"), "cell")
+    return owned.repartitionById(max(1, buckets), F.col("owner").cast("int")).drop("owner")
+
+
 def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One entry per distinct text of a run of rows or entries: the row to keep and the number of copies."""
     names = ["hash", "body", "copies", "n_points", "doc_id"]
@@ -168,8 +179,7 @@ def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bi
     loads = placed.groupBy("cell").agg(F.sum(size).alias("load"))
     bucket_directory(loads, depth, bucket_bytes).write.parquet(f"{index}/directory")
     directory = spark.read.parquet(f"{index}/directory")
-    buckets = directory.agg(F.count_distinct("bucket")).first()[0]
-    owned = placed.join(directory, "cell").repartitionByRange(max(1, buckets), "bucket").sortWithinPartitions("hash").drop("cell", "bucket")
+    owned = by_owner(placed, directory, depth).sortWithinPartitions("hash").drop("cell", "bucket")
     owned.mapInArrow(chain_texts, "digest binary, keep_id long, group_size long").write.parquet(f"{index}/texts")
 
     texts = spark.read.parquet(f"{index}/texts")
