@@ -51,13 +51,15 @@ def bucket_directory(loads: DataFrame, depth: int, most: int) -> DataFrame:
     return shortest.select("cell", "first.bucket")
 
 
-def by_owner(placed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
+def by_owner(placed: DataFrame, directory: DataFrame, depth: int, folder: str) -> DataFrame:
     """Entries with their bucket, one task for each bucket; ``placed`` has the cell of each entry."""
     # Buckets are numbered by the running counts of at most 1024 runs of them.
     numbered, buckets = ordered_positions(
         directory.select("bucket").distinct(), ["bucket"], F.shiftright("bucket", max(0, depth - 10)), "owner"
     )
-    owned = placed.join(directory.join(numbered, "bucket"), "cell")
+    # As a table of known size it is broadcast while it is small, and the texts are not shuffled for it.
+    directory.join(numbered, "bucket").write.parquet(f"{folder}/owners")
+    owned = placed.join(placed.sparkSession.read.parquet(f"{folder}/owners"), "cell")
     return owned.repartitionById(max(1, buckets), F.col("owner").cast("int")).drop("owner")
 
 
@@ -179,7 +181,7 @@ def find_exact_copies(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bi
     loads = placed.groupBy("cell").agg(F.sum(size).alias("load"))
     bucket_directory(loads, depth, bucket_bytes).write.parquet(f"{index}/directory")
     directory = spark.read.parquet(f"{index}/directory")
-    owned = by_owner(placed, directory, depth).sortWithinPartitions("hash").drop("cell", "bucket")
+    owned = by_owner(placed, directory, depth, index).sortWithinPartitions("hash").drop("cell", "bucket")
     owned.mapInArrow(chain_texts, "digest binary, keep_id long, group_size long").write.parquet(f"{index}/texts")
 
     texts = spark.read.parquet(f"{index}/texts")

@@ -100,10 +100,10 @@ def test_bucket_splits_where_it_is_full(spark):
     assert {r.cell: r.bucket for r in directory.collect()} == {0: 0, 1: 1, 2: 2, 3: 2, 6: 6, 7: 7}
 
 
-def test_each_bucket_has_a_task_of_its_own(spark):
+def test_each_bucket_has_a_task_of_its_own(spark, tmp_path):
     placed = spark.range(4096).select("id", (F.col("id") % 4096).alias("cell"))
     directory = spark.range(4096).select(F.col("id").alias("cell"), (F.col("id") - F.col("id") % F.when(F.col("id") < 2048, 512).otherwise(128)).alias("bucket"))
-    tasks = exactdedup.by_owner(placed, directory, 12).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("bucket").alias("n"), F.count("*").alias("rows"))
+    tasks = exactdedup.by_owner(placed, directory, 12, str(tmp_path)).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("bucket").alias("n"), F.count("*").alias("rows"))
     got = tasks.collect()
     assert len(got) == 4 + 16 and {r["n"] for r in got} == {1} and sum(r["rows"] for r in got) == 4096
 
