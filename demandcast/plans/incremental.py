@@ -12,9 +12,12 @@ lacks a logical column are quarantined in the log and never merged.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from demandcast.operators import trips as tr
@@ -25,11 +28,14 @@ from demandcast.sources.storage import overwrite_parquet, read_parquet
 
 log = logging.getLogger(__name__)
 
+STORED = StructType([*STATION_HOURLY, StructField("month", IntegerType())])
+FILE_LOG = "path string, status string, batch int, months array<int>"
+
 
 def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The file log: path, status ('merged' or 'quarantined'), batch, and the months its batch wrote."""
     try:
-        return spark.read.parquet(f"{state_dir}/file_log")
+        return spark.read.schema(FILE_LOG).parquet(f"{state_dir}/file_log")
     except AnalysisException:
         return None
 
@@ -43,11 +49,13 @@ def current_table(spark: SparkSession, state_dir: str, months: list[int] | None
         for month, batch in written.collect():
             if months is None or month in months:
                 latest.setdefault(batch, []).append(month)
-    table = spark.createDataFrame([], STATION_HOURLY)
-    for batch, own in sorted(latest.items()):
-        version = read_parquet(spark, f"{state_dir}/station_hourly/version={batch}")
-        table = table.unionByName(version.where(F.col("month").isin(own)).drop("month"))
-    return table
+    parts = [
+        # With the schema given, no job reads it from a file first.
+        spark.read.schema(STORED).parquet(f"{state_dir}/station_hourly/version={batch}")
+        .where(F.col("month").isin(own)).drop("month")
+        for batch, own in sorted(latest.items())
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], STATION_HOURLY)
 
 
 def merge_new_files(spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None) -> int:
@@ -57,7 +65,8 @@ def merge_new_files(spark: SparkSession, tables_dir: str, state_dir: str, max_fi
     batch = 0
     if log_df is not None:
         files = files.join(log_df.select("path"), "path", "left_anti")
-        batch = log_df.agg(F.max("batch")).first()[0] + 1
+        # A first run that stopped while it wrote its entry leaves an empty log.
+        batch = log_df.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
     ordered = files.orderBy("landed_at", "path")
     if max_files is not None:
         ordered = ordered.limit(max_files)
@@ -78,9 +87,11 @@ def merge_new_files(spark: SparkSession, tables_dir: str, state_dir: str, max_fi
             .select("*", month).hint("rebalance", "month")
         )
         overwrite_parquet(merged, f"{state_dir}/station_hourly/version={batch}", partition_by=["month"])
-    entries = [(r["path"], "merged" if r["header_ok"] else "quarantined", batch, months) for r in taken]
-    spark.createDataFrame(entries, "path string, status string, batch int, months array<int>").coalesce(1).write.mode(
-        "append").parquet(f"{state_dir}/file_log")
+    entries = pa.table({
+        "path": [r["path"] for r in taken], "status": ["merged" if r["header_ok"] else "quarantined" for r in taken],
+        "batch": [batch] * len(taken), "months": pa.array([months] * len(taken), pa.list_(pa.int32())),
+    })
+    spark.createDataFrame(entries, FILE_LOG).coalesce(1).write.mode("append").parquet(f"{state_dir}/file_log")
     log.info("incremental ingest: batch %s merged %s files, quarantined %s", batch, len(good), len(taken) - len(good))
     return len(taken)
 

@@ -26,8 +26,9 @@ def test_layout_without_a_column_is_skipped(spark, tables, tmp_path):
 
 def test_run_that_stopped_before_its_log_entry_is_not_counted(spark, tables, tmp_path):
     state = str(tmp_path / "state")
-    incremental.merge_new_files(spark, str(tables), state, 40)
     log = os.path.join(state, "file_log")
+    os.makedirs(log)  # as if a first run had stopped while it wrote its entry
+    incremental.merge_new_files(spark, str(tables), state, 40)
     assert len([f for f in os.listdir(log) if f.startswith("part-")]) == 1
     incremental.merge_new_files(spark, str(tables), state, 40)
     newest = max((f for f in os.listdir(log) if f.startswith("part-")), key=lambda f: os.path.getmtime(os.path.join(log, f)))
