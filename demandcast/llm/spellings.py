@@ -117,7 +117,8 @@ def near_words(words: DataFrame) -> DataFrame:
         *((F.col(c) + F.col(f"move.m{g}")).alias(c) for g, c in enumerate(GROUP_COLUMNS)), "from_pack", "visitors",
         F.forall(F.array("move.*"), lambda m: m == 0).alias("home"),
     )
-    met = stored.join(visits, GROUP_COLUMNS).where("not home or from_pack <= pack").select(
+    # Each pack is sent to 22 blocks, so the visits are far larger than the stored packs that a broadcast would be judged by.
+    met = stored.join(visits.hint("merge"), GROUP_COLUMNS).where("not home or from_pack <= pack").select(
         F.concat_ws(",", *GROUP_COLUMNS, "pack").alias("at"), "words", "visitors",
         (F.col("home") & (F.col("from_pack") == F.col("pack"))).alias("itself"),
     )
@@ -188,7 +189,8 @@ def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
         "word", "n_near", F.when(common, F.col("first.other")).alias("form"), F.when(common, -F.col("first.less")).alias("form_n"),
     ), f"{folder}/near"))
     ends = roots(found.where("form is not null"))
-    return words.select("word", "n").join(found, "word", "left").join(ends, "word", "left").select(
+    # All of these grow with the vocabulary, and their files are much smaller than their rows in memory.
+    return words.select("word", "n").join(found.hint("merge"), "word", "left").join(ends.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n",
     )
 

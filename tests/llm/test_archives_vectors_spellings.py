@@ -181,3 +181,10 @@ def test_runs_of_letters(spark):
                 run = ""
     assert sorted(r[0] for r in spellings.letter_runs(frame, 3).collect()) == sorted(want)
     assert spellings.spelling_variants(spellings.frequent_words(spellings.letter_runs(frame.limit(0)))).count() == 0
+
+
+def test_packs_are_shuffled_to_the_words_they_meet(spark, capsys):
+    words = spark.createDataFrame([("station", 50), ("statoin", 2), ("stations", 3)], "word string, n long")
+    for result in (spellings.near_words(words), spellings.spelling_variants(words)):
+        result.explain()
+        assert "Broadcast" not in capsys.readouterr().out
