@@ -21,6 +21,16 @@ from demandcast.sources.trips import null_if_token
 
 #: The file source skips files this much older than the newest one it has seen; no export is.
 OLDEST_FILE = "36500d"
+#: Tasks that hold a stream's state. Each writes its changes in every micro-batch, which takes longer than
+#: one export's trips, so there are few; the state is small however many trips it sums up.
+STATE_TASKS = 4
+
+
+def stream_session(spark: SparkSession, state_tasks: int = STATE_TASKS) -> SparkSession:
+    """A session of its own for a stream, with its own number of shuffle partitions."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", state_tasks)
+    return own
 
 
 def trip_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -44,7 +54,7 @@ def run_hourly_totals_stream(
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Process every landed file available now, then return the totals table as written."""
-    totals = hourly_totals(trip_stream(spark, landing, files_per_trigger))
+    totals = hourly_totals(trip_stream(stream_session(spark), landing, files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink_dir)
