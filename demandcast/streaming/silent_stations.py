@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.timeparse import parse_wallclock
-from demandcast.streaming.hourly_totals import trip_stream
+from demandcast.streaming.hourly_totals import stream_session, trip_stream
 
 ALERT = ["start_station_id", "silent_from", "silent_until"]
 
@@ -58,7 +58,7 @@ def run_silent_stations_stream(
 
     Writes ``alerts/batch=<n>`` and ``changes/batch=<n>`` under ``out_dir``.
     """
-    own = spark.newSession()
+    own = stream_session(spark)
     # Sessions are merged before the shuffle, so a busy station sends few rows.
     own.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
     last = []

@@ -64,6 +64,18 @@ def test_file_stamped_long_before_the_last_one_counts_after_a_restart(spark, tmp
     assert [r["total"] for r in run_hourly_totals_stream(spark, str(landing), sink, checkpoint).collect()] == [2]
 
 
+def test_streams_keep_their_state_in_few_tasks(spark, tmp_path):
+    busy = spark.newSession()
+    busy.conf.set("spark.sql.shuffle.partitions", "40")
+    (tmp_path / "landing").mkdir()
+    _land(str(tmp_path / "landing"), "a.parquet", [_trip("2025-01-20 08:01:00")], "2025/202501-a.csv")
+    totals = run_hourly_totals_stream(busy, str(tmp_path / "landing"), str(tmp_path / "totals"), str(tmp_path / "checkpoint"))
+    assert [r["total"] for r in totals.collect()] == [1]
+    run_silent_stations_stream(busy, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "alerts_checkpoint"))
+    for checkpoint in ("checkpoint", "alerts_checkpoint"):
+        assert len([t for t in os.listdir(tmp_path / checkpoint / "state" / "0") if t.isdigit()]) <= 4
+
+
 def silent_spells(starts, hours=24):
     """Silences of each station, recomputed from all its trip starts."""
     gap, latest, found = dt.timedelta(hours=hours), max(t for _, t in starts), set()
