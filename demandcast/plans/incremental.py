@@ -29,6 +29,8 @@ from demandcast.sources.storage import overwrite_parquet, read_parquet
 log = logging.getLogger(__name__)
 
 STORED = StructType([*STATION_HOURLY, StructField("month", IntegerType())])
+#: A listing is merged in so many runs, or in fewer of this many files.
+RUNS, FEW_FILES = 3, 50
 FILE_LOG = "path string, status string, batch int, months array<int>"
 
 
@@ -97,10 +99,16 @@ def merge_new_files(spark: SparkSession, tables_dir: str, state_dir: str, max_fi
 
 
 def incremental_trip_ingest(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_run: int = 50
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_per_run: int | None = None
 ) -> DataFrame:
-    """Run the incremental ingest until every listed file is merged; return the stored table."""
+    """Run the incremental ingest until every listed file is merged; return the stored table.
+
+    Every run scans the trip tables for the rows of its files. Unless ``files_per_run`` says
+    otherwise, a long listing is therefore merged in ``RUNS`` runs, not in ever more of them.
+    """
     state_dir = state_dir or run_dir(spark, "incremental")
+    if files_per_run is None:
+        files_per_run = max(FEW_FILES, -(-listed_files(spark, tables_dir).count() // RUNS))
     while merge_new_files(spark, tables_dir, state_dir, files_per_run):
         pass
     return current_table(spark, state_dir)
