@@ -12,11 +12,14 @@ that a passage repeated over and over in one text cannot hide what it shares.
 Registers are banded to find candidates, and every candidate is verified on the
 texts. All members of a bucket are compared with its most central member, the
 hub. That leaves the pairs whose members are not linked over hubs. Few of them
-can be similar, and these share a shingle early on in a common order: if all
-shingles are sorted by whether the hub has them, those it lacks first, two sets
-of the wanted similarity have one in common among the first fifth or so of each.
-Only pairs that do are compared, so a large group of copies costs a few
-comparisons per copy, and no similar pair of a bucket is passed over.
+can be similar, and these share a shingle early on in a common order: two sets
+of the wanted similarity have one in common among the first fifth or so of each,
+and of the shorter one among the first ninth. The order puts shingles that the
+hub lacks first, and of these the ones that the fewest texts around the hub have.
+So what is changed in one text alone comes before what the hub alone has changed,
+which all others share. Only pairs that meet early on are compared: a large group
+of copies costs a few comparisons per copy, and no similar pair of a bucket is
+passed over.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
@@ -72,6 +75,41 @@ def band_keys(texts: pa.Array, bands: int, rows: int) -> tuple[np.ndarray, np.nd
     return key.view(np.int64), np.bincount(text, minlength=len(texts))
 
 
+def early_shingles(placed: DataFrame, similarity: float) -> DataFrame:
+    """The first shingles, by how few texts around the hub have them, of each text that may be similar to another at its hub.
+
+    ``placed`` has row (a number of its own), doc, hub, size, early (of :func:`against_hub`),
+    group and main (the groups of doc and hub).
+    """
+    unlinked = F.col("group") != F.col("main")
+    around = placed.join(placed.where(unlinked).select("hub").distinct(), "hub", "left_semi").select(
+        "row", "hub", "doc", "size", "group", unlinked.alias("apart"), F.explode("early").alias("shingle")
+    )
+    spread = around.where("shingle >= 0").groupBy("hub", "shingle").agg(F.count("*").alias("spread"))
+    order = Window.partitionBy("row").orderBy(F.col("shingle") < 0, "spread", "shingle")
+    return around.join(spread, ["hub", "shingle"], "left").withColumn("place", F.row_number().over(order) - 1).where(
+        F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9)
+    )
+
+
+def meeting_pairs(early: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts in different groups that share a shingle of :func:`early_shingles` early enough to be similar."""
+    # Two sets need this many shingles in common, so they share one before the last ``needed`` of each.
+    needed = lambda sizes: F.ceil(sizes * (similarity / (1 + similarity)) - 1e-9)
+    both = needed(F.col("size") + F.col("other.size"))
+    alike = (F.col("place") <= F.col("size") - both) & (F.col("other.place") <= F.col("other.size") - both)
+    once = F.col("size") <= F.col("other.size")
+    shorter = early.where(F.col("place") <= F.col("size") - needed(2 * F.col("size")))
+
+    def meet(short: DataFrame, long: DataFrame) -> DataFrame:
+        other = long.select("hub", "shingle", F.struct("doc", "size", "group", "place").alias("other"))
+        return short.join(other, ["hub", "shingle"]).where((F.col("group") != F.col("other.group")) & once & alike)
+
+    # Texts linked to the hub are in one group, so one of each pair is apart.
+    met = meet(shorter, early.where("apart")).union(meet(shorter.where("apart"), early.where("not apart")))
+    return met.select(F.greatest("doc", "other.doc").alias("a"), F.least("doc", "other.doc").alias("b")).distinct()
+
+
 def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, directly or over others.
 
@@ -146,20 +184,14 @@ def find_near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BAND
     group_of = lambda n: groups.select(F.col("node").alias(n), F.col("component").alias(f"{n}_group"))
     placed = stored(
         met.join(to_hubs, ["doc", "hub"]).join(group_of("doc"), "doc", "left").join(group_of("hub"), "hub", "left")
-        .select("doc", "hub", "size", "early", F.coalesce("doc_group", "doc").alias("group"), F.coalesce("hub_group", "hub").alias("main")),
+        .select(
+            F.monotonically_increasing_id().alias("row"), "doc", "hub", "size", "early",
+            F.coalesce("doc_group", "doc").alias("group"), F.coalesce("hub_group", "hub").alias("main"),
+        ),
         "placed",
     )
-    early = placed.select("hub", "doc", "size", "group", "main", F.posexplode("early").alias("place", "shingle"))
-    apart = early.where("group <> main").select("hub", "shingle", F.struct("doc", "size", "group", "place").alias("other"))
-    # Two sets need this many shingles in common, so they share one before the last ``needed`` of each.
-    needed = F.ceil((F.col("size") + F.col("other.size")) * (similarity / (1 + similarity)) - 1e-9)
-    alike = (F.col("place") <= F.col("size") - needed) & (F.col("other.place") <= F.col("other.size") - needed)
-    once = (F.col("group") == F.col("main")) | (F.col("doc") < F.col("other.doc"))
-    across = stored(
-        early.join(apart, ["hub", "shingle"]).where((F.col("group") != F.col("other.group")) & alike & once)
-        .select(F.greatest("doc", "other.doc").alias("a"), F.least("doc", "other.doc").alias("b")).distinct(),
-        "across",
-    )
+    early = stored(early_shingles(placed, similarity), "early")
+    across = stored(meeting_pairs(early, similarity), "across")
     more = stored(with_texts(across, "a", "b").mapInArrow(compare, "a long, b long"), "more_links")
     bridged = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
     final = stored(connected_components(bridged), "classes")

@@ -70,18 +70,21 @@ def jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
 def against_hub(texts: pa.Array, hubs: pa.Array, similarity: float) -> tuple[np.ndarray, pa.ListArray]:
     """Jaccard similarity of each text to its hub, and the text's early shingles.
 
-    Early shingles are the first in the order of (hub has it, hash). So many are
-    taken that two texts with the same hub and at least ``similarity`` between
-    them always have one in common.
+    Early shingles are all that the hub lacks, as numbers from 0 on, then the first
+    by hash of those it has, as negative numbers. So many are taken that two texts
+    with the same hub and at least ``similarity`` between them always have one in
+    common, in whatever order those that the hub lacks are put.
     """
     (text, code, _), (hub, hub_code, _) = shingles(texts), shingles(hubs)
     key = lambda row, code: mix(code + row.astype(np.uint64) * MULTIPLIER)
     common = np.isin(key(text, code), key(hub, hub_code))
     size, both = np.bincount(text, minlength=len(texts)), np.bincount(text[common], minlength=len(texts))
     every = size + np.bincount(hub, minlength=len(texts)) - both
-    taken = np.where(size > 0, size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1, 0)
-    order = np.lexsort((code, common, text))
+    needed = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
+    taken = np.minimum(np.maximum(needed, size - both), size)
+    code = code >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63)
+    order = np.lexsort((code, text))
     place = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
     early = code[order][place < np.repeat(taken, size)]
-    ends = np.concatenate([[0], np.cumsum(np.minimum(taken, size))]).astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
     return np.where(every > 0, both / np.maximum(every, 1), 1.0), pa.ListArray.from_arrays(ends, early.view(np.int64))

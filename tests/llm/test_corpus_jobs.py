@@ -15,7 +15,7 @@ from demandcast.llm import (
     decontamination, exactdedup, languageid, licenses, linededup, neardup, packing, pseudonyms, tokens, toolcalls,
 )
 from demandcast.llm.components import connected_components
-from demandcast.llm.shingles import against_hub, jaccard
+from demandcast.llm.shingles import against_hub, jaccard, shingles
 
 SCHEMA = "doc_id long, text string, lang string, row string, digest int, found int"
 WORDS = "alpha beta gamma delta omega river stone cloud tree lamp chair window paper silver copper".split()
@@ -159,6 +159,24 @@ def test_early_shingles_meet_for_every_similar_pair():
     assert close.sum() > 50 and all(held[a] & held[b] for (a, b), c in zip(pairs, close) if c)
 
 
+def test_few_pairs_are_compared_among_texts_with_one_slip_each(spark):
+    """Made-up copies of a sentence, every two with another wrong word, share all that only the hub has wrong."""
+    texts = []
+    for k in range(200):
+        w = words(700, 36).split()
+        w[4 + k // 2 % 28] = f"slip{k // 2}"
+        texts.append(" ".join(w[: 36 - k % 2]))
+    alike, early = against_hub(pa.array(texts), pa.array([texts[0]] * len(texts)), 0.8)
+    size = np.bincount(shingles(pa.array(texts))[0]).tolist()
+    rows = [(k, k, 0, size[k], early[k].as_py(), 0 if alike[k] >= 0.8 else k, 0) for k in range(1, len(texts))]
+    placed = spark.createDataFrame(rows, "row long, doc long, hub long, size long, early array<long>, group long, main long")
+    found = {tuple(r) for r in neardup.meeting_pairs(neardup.early_shingles(placed, 0.8), 0.8).collect()}
+    pairs = [(a, b) for a, b in itertools.combinations(range(len(texts) - 1, 0, -1), 2) if rows[a - 1][5] != rows[b - 1][5]]
+    close = jaccard(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs])) >= 0.8
+    similar = {p for p, c in zip(pairs, close) if c}
+    assert len(similar) > 90 and similar <= found and len(found) < 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 90L, 80L"))
     got = {r[0]: r[1] for r in connected_components(links).collect()}
