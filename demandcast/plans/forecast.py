@@ -24,7 +24,6 @@ from demandcast.operators import diagnostics as dg
 from demandcast.operators import features as fe
 from demandcast.operators import model as md
 from demandcast.operators import stations as st
-from demandcast.operators import trips as tr
 from demandcast.plans import ingest
 from demandcast.plans.features import feature_inputs
 from demandcast.session import ensure_checkpoint_dir, run_dir
@@ -38,8 +37,12 @@ SCORING_CUTOFF = "2025-01-01 00:00:00"
 # --- station shares and allocation -----------------------------------------
 
 def shares_from(station_hourly: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Station shares of the whitelisted ids among some station hours."""
+    return shares_of(st.active_station_hours(station_hourly, whitelist))
+
+
+def shares_of(hours: DataFrame) -> DataFrame:
     """Station shares straight from the long profile (no 168-column round trip)."""
-    hours = st.active_station_hours(station_hourly, whitelist)
     canonical = st.canonical_stations(st.station_variant_totals(hours))
     return st.station_shares(st.long_profile(canonical, st.weekday_hour_pivot(hours)))
 
@@ -50,8 +53,7 @@ def unpivot_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trips = ingest.harmonize_trip_schemas(spark, tables_dir)
-    return shares_from(tr.station_hourly_counts(tr.parse_trip_times(trips)), tr.active_stations(trips))
+    return shares_of(ingest.active_station_slots(spark, tables_dir))
 
 
 def station_shares(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

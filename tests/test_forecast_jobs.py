@@ -146,3 +146,18 @@ def test_errors_by_station_size(spark):
     trips = spark.createDataFrame([("a", 9), ("b", 4), ("b", 6), ("c", 99)], "start_station_id string, trips long")
     got = [tuple(r) for r in al.station_error_by_size(errors, trips).collect()]
     assert got == [(1, 1, 9, 0, 1.0, None), (10, 2, 109, 20, 2.5, 0.5)]
+
+
+def test_profile_and_shares_sum_the_trips_once(spark, tmp_path):
+    """Every sum behind them starts from one stage table of made-up trips, not from the trips again."""
+    trip = ("202501-a.csv", "2025-01-06 08:10:00", "A", "Here", "40.1", "-73.9")
+    rows = [trip, trip, (*trip[:2], "B", "There", "40.2", "-73.8"), ("202412-a.csv", "2024-12-30 08:00:00", "B", "Was there", "40.2", "-73.8")]
+    names = "source_file string, started_at string, start_station_id string, start_station_name string, start_lat string, start_lng string"
+    for table in ("rides_legacy", "rides_titled", "rides_current"):
+        kept = rows if table == "rides_current" else []
+        spark.createDataFrame(kept, names).write.parquet(f"{tmp_path}/{table}.parquet")
+    slots = ingest.active_station_slots(spark, str(tmp_path))
+    shares = forecast.station_shares(spark, str(tmp_path)).where("dow = 'monday' and hour = 8")
+    assert {(r["start_station_id"], r["station_name"], r["share"]) for r in shares.collect()} == {("A", "Here", 0.5), ("B", "There", 0.5)}
+    assert not [f for f in forecast._shares(spark, str(tmp_path)).inputFiles() if "rides_" in f]
+    assert sorted((r["start_station_name"], r["hourly_count"]) for r in slots.collect()) == [("Here", 2), ("There", 1), ("Was there", 1)]
