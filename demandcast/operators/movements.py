@@ -34,6 +34,14 @@ def station_events(journeys: DataFrame) -> DataFrame:
     return timed.where("time is not null")
 
 
+def station_arrivals(journeys: DataFrame) -> DataFrame:
+    """The arrivals of :func:`station_events`, made without rows for the departures."""
+    ends = journeys.where("end_station_id is not null").select(
+        F.col("end_station_id").alias("station_id"), parse_wallclock(F.col("ended_at")).alias("time"), F.lit(True).alias("is_arrival")
+    )
+    return ends.where("time is not null")
+
+
 def bike_balance(events: DataFrame) -> DataFrame:
     """Per station and date: departures, arrivals, their difference, and the bikes needed at midnight.
 

@@ -112,7 +112,7 @@ def bikes_needed_next_week(
     """
     out_dir = out_dir or run_dir(spark, "next_week")
     forecast = forecast_next_week(spark, features_path, profile_path, weather_path, out_dir, settings)
-    needed = bikes_needed(forecast, mv.station_events(landed_journeys(spark, tables_dir)))
+    needed = bikes_needed(forecast, mv.station_arrivals(landed_journeys(spark, tables_dir)))
     return read_parquet(spark, overwrite_parquet(needed, f"{out_dir}/bikes_needed"))
 
 

@@ -1,11 +1,14 @@
 """Ingest of tables with a bad layout, and after a run that stopped half-way."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from demandcast.operators import trips as tr
 from demandcast.plans import incremental, ingest, weather
+from demandcast.schemas import HARMONIZED_TRIPS
 from tests.helpers import data_dir, linked_tables
 
 
@@ -49,3 +52,19 @@ def test_request_windows_cover_each_month_once(spark, tables):
     windows = weather.weather_request_windows(spark, str(tables)).collect()
     starts = [r["window_start"] for r in windows]
     assert starts == sorted(set(starts)) and len(starts) > 100
+
+
+def test_sums_of_trips_parse_each_time_once(spark, tables):
+    trips = ingest.harmonize_trip_schemas(spark, str(tables))
+    for sums in (tr.hourly_totals(trips), tr.station_slot_counts(trips)):
+        plan = sums._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert any("try_cast" in line for line in plan)
+        assert not [line for line in plan if "Filter" in line and "try_cast" in line]
+
+
+def test_sums_of_trips_leave_out_those_without_a_valid_time(spark):
+    # Made-up trips, two of them with times that are wrong on purpose.
+    times = ["2025-01-06 08:10:00", "1/6/2025 8:59", "2025-01-06T08:00", "2025-02-30 08:00:00", "soon", None]
+    trips = spark.createDataFrame([("f", t, "A", "Here", "40.1", "-73.9") for t in times], HARMONIZED_TRIPS)
+    assert [tuple(r) for r in tr.hourly_totals(trips).collect()] == [(dt.date(2025, 1, 6), 8, 3)]
+    assert [tuple(r) for r in tr.station_slot_counts(trips).collect()] == [("A", "Here", "40.1", "-73.9", "Monday", 8, 3)]

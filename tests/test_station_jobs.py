@@ -83,3 +83,13 @@ def test_every_trip_row_is_merged_or_quarantined(spark, tmp_path):
     assert refused.where("reason is null or source_file is null").count() == 0 and refused.select("reason").distinct().count() > 1
     again = stations.build_trip_table(spark, folder, out).agg(F.sum("copies"), F.count("*"), F.sum(F.xxhash64("*") % 1000)).first()
     assert again == first
+
+
+def test_arrivals_are_those_of_the_station_events(spark):
+    # Made-up trips, some without an end station or a valid end time.
+    rows = [("A", "2025-01-06 08:00:00", "B", "2025-01-06 08:20:00"), ("A", "soon", "B", "1/6/2025 9:05"),
+            ("B", "2025-01-06 08:00:00", None, "2025-01-06 08:20:00"), ("B", "2025-01-06 08:00:00", "A", "2025-02-30 08:00:00")]
+    trips = spark.createDataFrame(rows, "start_station_id string, started_at string, end_station_id string, ended_at string")
+    arrivals = sorted(tuple(r) for r in mv.station_arrivals(trips).collect())
+    assert arrivals == sorted(tuple(r) for r in mv.station_events(trips).where("is_arrival").collect())
+    assert arrivals == [("B", dt.datetime(2025, 1, 6, 8, 20), True), ("B", dt.datetime(2025, 1, 6, 9, 5), True)]
