@@ -66,7 +66,8 @@ def station_shares(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def _slot_forecast(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The slot-mean forecast of every hour, and the station shares."""
     ensure_checkpoint_dir(spark)
-    series = fe.hourly_series(ingest.hourly_totals(spark, tables_dir))
+    # The forecast uses the series twice; without the checkpoint it would read all trips each time.
+    series = fe.hourly_series(ingest.hourly_totals(spark, tables_dir)).checkpoint()
     return al.slot_mean_forecast(series), _shares(spark, tables_dir).checkpoint()
 
 

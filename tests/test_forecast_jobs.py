@@ -161,3 +161,9 @@ def test_profile_and_shares_sum_the_trips_once(spark, tmp_path):
     assert {(r["start_station_id"], r["station_name"], r["share"]) for r in shares.collect()} == {("A", "Here", 0.5), ("B", "There", 0.5)}
     assert not [f for f in forecast._shares(spark, str(tmp_path)).inputFiles() if "rides_" in f]
     assert sorted((r["start_station_name"], r["hourly_count"]) for r in slots.collect()) == [("Here", 2), ("There", 1), ("Was there", 1)]
+
+
+def test_slot_forecast_reads_the_trips_once(spark, tiny):
+    hours, shares = forecast._slot_forecast(spark, tiny)
+    assert not [f for df in (hours, shares) for f in df.inputFiles() if "rides_" in f]
+    assert hours.count() == ingest.hourly_totals(spark, tiny).count()
