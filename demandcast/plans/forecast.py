@@ -224,7 +224,7 @@ def model_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def save_model(spark: SparkSession, model: PipelineModel, state: fe.FeatureState, out_dir: str, shares: DataFrame | None = None) -> None:
     """Save a model, the feature state it was fitted with and (optionally) the shares beside it."""
     model.write().overwrite().save(f"{out_dir}/model")
-    spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1).write.mode("overwrite").text(f"{out_dir}/feature_state")
+    spark.range(0, 1, 1, 1).select(F.lit(state.to_json()).alias("state")).write.mode("overwrite").text(f"{out_dir}/feature_state")
     if shares is not None:
         overwrite_parquet(shares, f"{out_dir}/shares")
 

@@ -182,7 +182,9 @@ def monitor_and_retrain(
     """Scores the model in service month by month, and replaces it after a month with too large an error.
 
     Too large is more than ``tolerance`` times the relative error of the model's first
-    month. The next model is fitted on everything before the month that it starts in. Saves
+    month, so with a tolerance of 1 or more no model is replaced before its second month is
+    over: months in service, not trips, bound the number of fits.
+    The next model is fitted on everything before the month that it starts in. Saves
     each model with its feature state as ``models/<date>`` and writes ``monitoring`` under
     ``out_dir``; returns month, trained_before, hours, mae, relative_error and retrain.
     """

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import math
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from demandcast.operators import diagnostics as dg
+from demandcast.operators import features as fe
 from demandcast.operators import model as md
+from demandcast.plans.forecast import save_model
 from demandcast.schemas import FEATURE_COLUMNS
 
 
@@ -120,3 +123,11 @@ def test_residual_histogram_matches_brute_force(spark):
         lower, upper = lo + (b - 1) * width, lo + b * width
         want.append((b, sum(1 for v in values if lower <= v < upper or (b == 50 and v == hi))))
     assert got == want
+
+
+def test_saving_feature_state_starts_no_python_worker(spark, tmp_path, monkeypatch):
+    state = fe.FeatureState("2024-01-01 00:00:00", 1.5, -0.25, {"New Year's Day": 0}, {"temperature_2m": 11.0})
+    monkeypatch.setattr(type(spark), "createDataFrame", Mock(side_effect=AssertionError("rows come from Python")))
+    save_model(spark, Mock(), state, str(tmp_path))
+    lines = spark.read.text(f"{tmp_path}/feature_state").collect()
+    assert [fe.FeatureState.from_json(r["value"]) for r in lines] == [state]
